@@ -6,20 +6,21 @@ search here walks that bipartite graph level by level and never builds the
 k(k-1) pairs of a group:
 
 * round r starts from the frontier F_r (members first reached at distance r);
-* T_r, the groups first touched in round r, are the groups of F_r minus those
-  touched in round r-1 (a group of a distance-r member has level r-1 or r);
+* T_r, the groups first touched in round r, are the groups of F_r minus the
+  groups of F_{r-1} (a group of a distance-r member has level r-1 or r, and
+  the groups of F_{r-1} are exactly the levels r-2 and r-1);
 * F_{r+1} is the members of T_r minus F_r (members of a level-r group are at
   distance r or r+1).
 
 So every membership row is read at most twice over the whole search, and each
 round shuffles only frontier-sized data: the membership tables are
 hash-partitioned and persisted once, and only the frontier moves. A small
-frontier (its row count is known from the previous round) is broadcast.
+frontier is broadcast once adaptive execution has measured it.
 Groups with very many members are kept apart and joined either through a
 broadcast of the touched hot groups or through a salted join, so one huge
 group never lands in a single task.
 
-Each round's frontier and touched groups are written as tables under a state
+Each round's frontier is written as a table under a state
 folder in the session's checkpoint folder. That cuts the lineage every round,
 survives the loss of executors, and lets a stopped job resume from the last
 finished round: pass the same ``state_dir`` again.
@@ -33,32 +34,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from hopgraph.operators.graph import DEFAULT_HOT_GROUP_SIZE, hot_groups
-from hopgraph.sources.workspace import scratch_path
+from hopgraph.sources.workspace import committed, scratch_path
 
-# A frontier or touched-group set at most this many rows is broadcast.
-DEFAULT_BROADCAST_ROWS = 2_000_000
 DEFAULT_SALTS = 64
 
 
-def _read_progress(spark: SparkSession, state: str) -> dict[int, int]:
-    try:
-        rows = spark.read.json(f"{state}/progress").select("round", "rows").collect()
-    except AnalysisException:
-        return {}
-    return {int(r["round"]): int(r["rows"]) for r in rows}
-
-
-def _write_progress(spark: SparkSession, state: str, rnd: int, rows: int) -> None:
-    spark.createDataFrame([(rnd, rows)], "round INT, rows LONG").coalesce(1).write.mode("overwrite").json(
-        f"{state}/progress/r={rnd}"
-    )
-
-
 def frontier_search(
     ms: DataFrame,
     seeds: DataFrame,
@@ -72,7 +57,6 @@ def frontier_search(
     origin_col: str | None = None,
     state_dir: str | None = None,
     hot_threshold: int = DEFAULT_HOT_GROUP_SIZE,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     salts: int = DEFAULT_SALTS,
 ) -> DataFrame:
     """Breadth-first search from ``seeds`` over the bipartite graph ``ms``.
@@ -82,11 +66,17 @@ def frontier_search(
     ``origin_col`` (the seed's label, to find the nearest seed) when given.
     Returns (state_keys…, graph_keys…, member, distance[, origin_col]) for every
     member reached within ``max_hops`` (no limit when None).
+
+    Join strategies are left to adaptive execution: it measures each round's
+    frontier after its shuffle and broadcasts it when small, so the decision
+    always rests on a measured size. The persisted membership copies are
+    already partitioned on the join keys, so they are never reshuffled.
     """
     spark = ms.sparkSession
     state = (state_dir or scratch_path(spark, "search")).rstrip("/")
     gk, sk = list(graph_keys), list(state_keys)
     carry = [limit_col] if limit_col else []
+    origin = [origin_col] if origin_col else []
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     graph = ms.select(*gk, member, group).distinct()
@@ -103,72 +93,66 @@ def frontier_search(
     def frontier_path(r: int) -> str:
         return f"{state}/frontier/round={r}"
 
-    def groups_path(r: int) -> str:
-        return f"{state}/groups/round={r}"
-
     def reduce_rows(df: DataFrame, keys: list[str]) -> DataFrame:
         if origin_col:
             return df.groupBy(*keys).agg(F.min(origin_col).alias(origin_col))
         return df.select(*keys).distinct()
 
-    progress = _read_progress(spark, state)
-    if not progress:
-        start = seeds.select(*sk, *gk, member, *carry, *([origin_col] if origin_col else []))
-        start = reduce_rows(start, [*sk, *gk, member, *carry])
+    start = reduce_rows(seeds.select(*sk, *gk, member, *carry, *origin), [*sk, *gk, member, *carry])
+    f_schema = start.schema
+
+    def read_frontier(k: int) -> DataFrame:
+        return spark.read.schema(f_schema).parquet(frontier_path(k))
+
+    def groups_of(frontier: DataFrame) -> DataFrame:
+        touched = by_member.join(frontier, [*gk, member]).select(*sk, *gk, group, *carry, *origin)
+        return reduce_rows(touched, [*sk, *gk, group, *carry])
+
+    sizes: dict[int, int] = {}
+    if not committed(frontier_path(0)):
         start.write.mode("overwrite").parquet(frontier_path(0))
-        progress = {0: spark.read.parquet(frontier_path(0)).count()}
-        _write_progress(spark, state, 0, progress[0])
-    last = max(progress)
-    # Rounds are finished in order; a gap means a later round was not finished.
-    while last > 0 and any(r not in progress for r in range(last)):
-        last -= 1
-
-    r = last
+    # Resume after the last round whose frontier was committed.
+    r = 0
+    while committed(frontier_path(r + 1)):
+        r += 1
+
     try:
-        while progress.get(r, 0) > 0 and (max_hops is None or r < max_hops):
-            frontier = spark.read.parquet(frontier_path(r))
+        while max_hops is None or r < max_hops:
+            if sizes.get(r, 1) == 0 or (r not in sizes and read_frontier(r).isEmpty()):
+                break
+            frontier = read_frontier(r)
             expand = frontier.where(F.col(limit_col) > r) if limit_col else frontier
-            side = F.broadcast(expand) if progress[r] <= broadcast_rows else expand
-            touched = by_member.join(side, [*gk, member]).select(
-                *sk, *gk, group, *carry, *([origin_col] if origin_col else [])
-            )
-            touched = reduce_rows(touched, [*sk, *gk, group, *carry])
+            # Groups first touched in round r: groups of F_r not already groups of F_{r-1}.
+            level = groups_of(expand)
             if r > 0:
-                before = spark.read.parquet(groups_path(r - 1)).select(*sk, *gk, group)
-                touched = touched.join(before, [*sk, *gk, group], "left_anti")
-            touched.write.mode("overwrite").parquet(groups_path(r))
-            level = spark.read.parquet(groups_path(r))
-            level_rows = level.count()
-
-            cols = [*sk, *gk, member, *carry, *([origin_col] if origin_col else [])]
-            if level_rows <= broadcast_rows:
-                small = F.broadcast(level)
-                reached = normal_by_group.join(small, [*gk, group]).select(*cols).unionByName(
-                    hot_by_group.join(small, [*gk, group]).select(*cols)
-                )
-            else:
-                reached = normal_by_group.join(level, [*gk, group]).select(*cols)
-                hot_level = level.join(hot, [*gk, group], "left_semi").withColumn(
-                    "_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
-                )
-                reached = reached.unionByName(hot_by_group.join(hot_level, [*gk, group, "_salt"]).select(*cols))
+                before = groups_of(read_frontier(r - 1)).select(*sk, *gk, group)
+                level = level.join(before, [*sk, *gk, group], "left_anti")
+
+            cols = [*sk, *gk, member, *carry, *origin]
+            hot_level = level.join(hot, [*gk, group], "left_semi").withColumn(
+                "_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
+            )
+            reached = normal_by_group.join(level, [*gk, group]).select(*cols).unionByName(
+                hot_by_group.join(hot_level, [*gk, group, "_salt"]).select(*cols)
+            )
             nxt = reduce_rows(reached, [*sk, *gk, member, *carry]).join(
                 frontier.select(*sk, *gk, member), [*sk, *gk, member], "left_anti"
             )
-            nxt.write.mode("overwrite").parquet(frontier_path(r + 1))
-            rows = spark.read.parquet(frontier_path(r + 1)).count()
-            _write_progress(spark, state, r + 1, rows)
-            progress[r + 1] = rows
+            # The new frontier's size is observed while it is written: no extra job.
+            seen = Observation(f"frontier-{r + 1}")
+            nxt.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
+                frontier_path(r + 1)
+            )
+            sizes[r + 1] = int(seen.get["rows"])
             r += 1
     finally:
         by_member.unpersist()
         normal_by_group.unpersist()
         hot_by_group.unpersist()
 
-    out = spark.read.parquet(f"{state}/frontier").where(F.col("round") <= r)
-    return out.select(
-        *sk, *gk, member, F.col("round").cast("int").alias("distance"), *([origin_col] if origin_col else [])
-    )
+    out_schema = StructType([*f_schema.fields, StructField("round", IntegerType())])
+    out = spark.read.schema(out_schema).parquet(f"{state}/frontier").where(F.col("round") <= r)
+    return out.select(*sk, *gk, member, F.col("round").alias("distance"), *origin)
 
 
 def population_distances(population: DataFrame, reached: DataFrame, keys: Sequence[str] = (), member: str = "id") -> DataFrame:
@@ -177,7 +161,7 @@ def population_distances(population: DataFrame, reached: DataFrame, keys: Sequen
 
 
 # ---------------------------------------------------------------------------
-# Single rounds over the projected edge list, as the reference algorithm steps.
+# Single relaxation rounds over the projected edge list.
 
 
 def initial_distances(population: DataFrame, source_id: int) -> DataFrame:
@@ -200,3 +184,52 @@ def frontier_candidates(edges: DataFrame, distances: DataFrame, rnd: int) -> Dat
 def min_distance(candidates: DataFrame) -> DataFrame:
     """Smallest non-NULL candidate per id (NULL when all are NULL)."""
     return candidates.groupBy("id").agg(F.min("distance").cast("int").alias("distance"))
+
+
+def shortest_paths(
+    ms: DataFrame, reached: DataFrame, source_id: int, *, member: str = "id", group: str = "title",
+    max_hops: int | None = None,
+) -> DataFrame:
+    """(member, distance, path, via): one shortest chain back to the source
+    for every reached member other than the source.
+
+    Each group's level is the smallest distance among its members, and its
+    representative the smallest member id at that level. A member at distance
+    d steps to the representative of its smallest group of level d-1, which
+    is a member at distance d-1 sharing that group. Following these parent
+    links d times reaches the source; chains grow by one join per hop, never
+    more than the largest distance found.
+    """
+    md = ms.select(member, group).join(reached.select(member, "distance"), member)
+    levels = md.groupBy(group).agg(F.min("distance").alias("level"))
+    reps = (
+        md.join(levels, group)
+        .where(F.col("distance") == F.col("level"))
+        .groupBy(group, "level")
+        .agg(F.min(member).alias("_rep"))
+    )
+    parents = (
+        md.where(F.col("distance") >= 1)
+        .join(reps, [group])
+        .where(F.col("level") == F.col("distance") - 1)
+        .groupBy(member, "distance")
+        .agg(F.min(F.struct(group, "_rep")).alias("_p"))
+        .select(member, "distance", F.col(f"_p.{group}").alias("_via"), F.col("_p._rep").alias("_parent"))
+        .persist()
+    )
+    deepest = max_hops if max_hops is not None else (parents.agg(F.max("distance")).first()[0] or 0)
+    step = parents.select(F.col(member).alias("_cur"), "_via", "_parent")
+    chains = parents.select(
+        member, "distance",
+        F.array(F.col(member), F.col("_parent")).alias("path"),
+        F.array(F.col("_via")).alias("via"),
+        F.col("_parent").alias("_cur"),
+    )
+    for _ in range(int(deepest) - 1):
+        chains = chains.join(step, "_cur", "left").select(
+            member, "distance",
+            F.when(F.col("_parent").isNotNull(), F.concat("path", F.array("_parent"))).otherwise(F.col("path")).alias("path"),
+            F.when(F.col("_via").isNotNull(), F.concat("via", F.array("_via"))).otherwise(F.col("via")).alias("via"),
+            F.coalesce("_parent", "_cur").alias("_cur"),
+        )
+    return chains.where(F.col("_cur") == F.lit(source_id)).drop("_cur")

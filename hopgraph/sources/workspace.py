@@ -33,3 +33,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the checkpoint folder (not yet created)."""
     return f"{checkpoint_root(spark)}/hopgraph/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(path: str) -> bool:
+    """Whether a file exists, for local paths and any file system URI that
+    Arrow understands (HDFS, S3, GCS, …). Metadata only; reads no data."""
+    from pyarrow import fs
+
+    try:
+        filesystem, inner = fs.FileSystem.from_uri(path)
+    except (ValueError, TypeError, OSError):
+        filesystem, inner = fs.LocalFileSystem(), path
+    return filesystem.get_file_info(inner).type != fs.FileType.NotFound
+
+
+def committed(path: str) -> bool:
+    """True when a table was completely written at ``path``: the output
+    committer leaves its ``_SUCCESS`` marker only after the job commits."""
+    return path_exists(f"{path.rstrip('/')}/_SUCCESS")

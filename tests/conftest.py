@@ -1,0 +1,85 @@
+"""Shared fixtures: one local Spark session and DuckDB views over the tables."""
+
+from __future__ import annotations
+
+import datetime
+import math
+import os
+import tempfile
+
+import pandas as pd
+import pytest
+from pyspark.sql import SparkSession
+
+
+def data_root() -> str:
+    """Folder that holds sf0.001, sf0.01 and sf0.1 (required setting)."""
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def spark():
+    session = (
+        SparkSession.builder.master("local[*]")
+        .appName("hopgraph-tests")
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", "8g")
+        .getOrCreate()
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="hopgraph-test-ckpt-"))
+    yield session
+
+
+@pytest.fixture(scope="session")
+def sf001() -> str:
+    return os.path.join(data_root(), "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def sf0001() -> str:
+    return os.path.join(data_root(), "sf0.001")
+
+
+def duck_views(tables_dir: str):
+    import duckdb
+
+    con = duckdb.connect()
+    for name in ("credit_records", "cohort_lists", "credit_feed", "separation_requests"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{tables_dir}/{name}.parquet'")
+    return con
+
+
+def _norm(v):
+    if v is None or v is pd.NA or v is pd.NaT:
+        return None
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 6)
+    if isinstance(v, pd.Timestamp) and v.tzinfo is not None:
+        return v.tz_convert("UTC").tz_localize(None)
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return pd.Timestamp(v)
+    if hasattr(v, "tolist"):
+        v = v.tolist()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def rows(pdf: pd.DataFrame) -> list[tuple]:
+    """Rows of a pandas frame as a sorted list of normalised tuples."""
+    return sorted((tuple(_norm(x) for x in r) for r in pdf.itertuples(index=False)), key=repr)
+
+
+def assert_same(spark_df, duck_sql: str, tables_dir: str) -> None:
+    got = rows(spark_df.toPandas())
+    want = rows(duck_views(tables_dir).execute(duck_sql).df())
+    assert len(got) == len(want), (len(got), len(want))
+    missing = [r for r in want if r not in set(got)][:3]
+    extra = [r for r in got if r not in set(want)][:3]
+    assert got == want, f"missing {missing} extra {extra}"
