@@ -6,12 +6,13 @@ is cleaned with the same column rules as the batch jobs and written by
 
 * bad rows (no name, credit or list, or an empty credit) go to a quarantine
   table;
-* good rows are reduced to one row per feed_id (earliest receipt), minus
-  feed_ids an earlier batch already accepted, and the kept film credits are
-  appended to the credits table;
-* for the daily counts, each batch also appends its partial (day, cohort,
-  name) counts, leaving out reports received more than seven days after they
-  were noted.
+* good rows are reduced to one row per feed_id (earliest receipt); a
+  feed_id an earlier batch accepted passes again only as an earlier copy
+  (a redelivery can arrive ahead of its original), and the kept film credits
+  are appended to the credits table;
+* the final credits are the earliest copy per feed_id, and the daily counts
+  are taken over them, leaving out reports received more than seven days
+  after they were noted.
 
 Every batch writes into its own ``batch=<id>`` folder with overwrite, so a
 batch replayed after a stop replaces its own output: together with the
@@ -58,16 +59,16 @@ def _bad(df: DataFrame):
     return F.col("name").isNull() | F.col("credit").isNull() | F.col("list_name").isNull() | (F.col("credit") == "")
 
 
-def _batch_writer(spark: SparkSession, out_dir: str, cohorts: DataFrame, with_daily: bool):
+def _batch_writer(spark: SparkSession, out_dir: str, cohorts: DataFrame):
     lookup = F.broadcast(cohorts.select("list_name", "cohort"))
     credits_dir = f"{out_dir}/credits"
 
-    def accepted_ids(batch_id: int) -> DataFrame | None:
-        """feed_ids accepted by earlier batches (good rows, kept or not)."""
+    def accepted(batch_id: int) -> DataFrame | None:
+        """Earliest receipt of each feed_id accepted by earlier batches."""
         if not path_exists(f"{out_dir}/accepted"):
             return None
-        done = spark.read.parquet(f"{out_dir}/accepted")
-        return done.where(F.col("batch") < batch_id).select("feed_id")
+        done = spark.read.parquet(f"{out_dir}/accepted").where(F.col("batch") < batch_id)
+        return done.groupBy("feed_id").agg(F.min("received_at").alias("_seen"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -75,18 +76,17 @@ def _batch_writer(spark: SparkSession, out_dir: str, cohorts: DataFrame, with_da
             f"{out_dir}/quarantine/batch={batch_id}"
         )
         good = FD.first_deliveries(batch.where(~_bad(batch))).drop("deliveries")
-        earlier = accepted_ids(batch_id)
+        earlier = accepted(batch_id)
         if earlier is not None:
-            good = good.join(earlier, "feed_id", "left_anti")
+            # New reports, or an earlier copy of one accepted before (a
+            # redelivery can arrive ahead of its original).
+            good = good.join(earlier, "feed_id", "left").where(
+                F.col("_seen").isNull() | (F.col("received_at") < F.col("_seen"))
+            ).drop("_seen")
         good = good.persist()
-        good.select("feed_id").write.mode("overwrite").parquet(f"{out_dir}/accepted/batch={batch_id}")
+        good.select("feed_id", "received_at").write.mode("overwrite").parquet(f"{out_dir}/accepted/batch={batch_id}")
         kept = C.clean_credit_rows(good.join(lookup, "list_name")).select(*_OUT_COLS)
         kept.write.mode("overwrite").parquet(f"{credits_dir}/batch={batch_id}")
-        if with_daily:
-            on_time = kept.where(F.col("noted_at").isNotNull() & ~FD.is_late())
-            on_time.groupBy(
-                F.to_date(F.col("noted_at")).alias("day"), "cohort", "name"
-            ).agg(F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(f"{out_dir}/daily/batch={batch_id}")
         good.unpersist()
         batch.unpersist()
 
@@ -100,7 +100,6 @@ def run_feed_stream(
     out_dir: str,
     *,
     file_pattern: str = "*",
-    with_daily: bool = False,
     files_per_batch: int | None = None,
 ) -> None:
     """Process every feed file in ``feed_dir`` matching ``file_pattern`` that
@@ -112,7 +111,7 @@ def run_feed_stream(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(feed_dir)
     query = (
-        stream.writeStream.foreachBatch(_batch_writer(spark, out_dir, cohorts, with_daily))
+        stream.writeStream.foreachBatch(_batch_writer(spark, out_dir, cohorts))
         .option("checkpointLocation", f"{out_dir}/_checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -128,11 +127,12 @@ def cleaned_feed_credits(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """(day, cohort, n, members) from the batches' partial counts."""
-    partial = spark.read.parquet(f"{out_dir}/daily").drop("batch")
-    per_name = partial.groupBy("day", "cohort", "name").agg(F.sum("n").alias("n"))
-    return per_name.groupBy("day", F.col("cohort").cast("int").alias("cohort")).agg(
-        F.sum("n").cast("long").alias("n"), F.count(F.lit(1)).alias("members")
+    """(day, cohort, n, members): kept credits per UTC day of noted_at and
+    cohort, over the stream's deduplicated credits, leaving out reports
+    received more than seven days after they were noted."""
+    on_time = cleaned_feed_credits(spark, out_dir).where(F.col("noted_at").isNotNull() & ~FD.is_late())
+    return on_time.groupBy(F.to_date("noted_at").alias("day"), F.col("cohort").cast("int").alias("cohort")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("name").alias("members")
     )
 
 
@@ -151,7 +151,5 @@ def feed_credit_stream(spark: SparkSession, tables_dir: str, out_dir: str | None
 def feed_daily_counts_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Kept feed credits per report day and cohort, late reports left out."""
     out_dir = out_dir or scratch_path(spark, "feed-daily")
-    run_feed_stream(
-        spark, tables_dir, cohort_lists(spark, tables_dir), out_dir, file_pattern=_feed_pattern(), with_daily=True
-    )
+    run_feed_stream(spark, tables_dir, cohort_lists(spark, tables_dir), out_dir, file_pattern=_feed_pattern())
     return daily_counts(spark, out_dir)
