@@ -131,7 +131,9 @@ def daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     cohort, over the stream's deduplicated credits, leaving out reports
     received more than seven days after they were noted."""
     on_time = cleaned_feed_credits(spark, out_dir).where(F.col("noted_at").isNotNull() & ~FD.is_late())
-    return on_time.groupBy(F.to_date("noted_at").alias("day"), F.col("cohort").cast("int").alias("cohort")).agg(
+    # The UTC calendar day, whatever the session's time zone.
+    utc_day = F.date_from_unix_date(F.floor(F.unix_micros("noted_at") / F.lit(86_400_000_000)).cast("int"))
+    return on_time.groupBy(utc_day.alias("day"), F.col("cohort").cast("int").alias("cohort")).agg(
         F.count(F.lit(1)).alias("n"), F.count_distinct("name").alias("members")
     )
 
