@@ -10,6 +10,7 @@ all of them agree on it. Its states are built when first reached and kept.
 from __future__ import annotations
 
 import base64
+import gc
 import re
 
 import numpy as np
@@ -51,8 +52,7 @@ class Transducer:
     the bytes read since (the start of some token), and the tokens on which the
     hypotheses do not agree yet. No hypothesis stays open longer than the longest
     token, so the lookahead is bounded. Each state is a dictionary from a byte to
-    the next state and the tokens that are certain by then; None leads to the
-    tokens still to emit if the piece ends there.
+    the next state and the tokens that are certain by then.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
@@ -71,7 +71,7 @@ class Transducer:
     def state(self, hypotheses: tuple) -> dict:
         known = self.states.get(hypotheses)
         if known is None:
-            known = self.states[hypotheses] = {None: next((pending for _, part, pending in hypotheses if not part), None)}
+            known = self.states[hypotheses] = {}
             self.members[id(known)] = hypotheses
         return known
 
@@ -129,11 +129,21 @@ class Transducer:
         if len(self.states) >= MAX_STATES:
             self.forget()
         state, out = self.start, []
-        for byte in piece:
+        for byte in piece[:-1]:
             state, sure = state.get(byte) or self.step(state, byte)
             if sure:
                 out += sure
-        return out + list(state[None])
+        out += self.end(state, piece[-1:])
+        return out
+
+    def end(self, state: dict, last_byte: bytes) -> tuple[int, ...]:
+        """The tokens still to emit if the piece ends with ``last_byte``. Most
+        pieces end in a state of their own, so none is kept for that."""
+        for last, part, pending in self.members[id(state)]:
+            token = self.ranks.get(part + last_byte)
+            if token is not None and self.fits(last, token):
+                return (*pending, token)
+        raise ValueError("a byte is missing from the vocabulary")
 
 
 class Encoder(dict):
@@ -188,6 +198,8 @@ def encoder(path: str) -> Encoder:
     """The encoder of a rank file, built once in each Python process."""
     if path not in _encoders:
         _encoders[path] = Encoder(read_ranks(path))
+        gc.freeze()  # the tables stay, and hold millions of small objects
+        gc.set_threshold(200_000, 20, 100)
     return _encoders[path]
 
 

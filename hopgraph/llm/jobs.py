@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopgraph.llm import byte_bpe, chat, fingerprints, language, packing, pages, personal_data, vectors
+from hopgraph.llm import byte_bpe, chat, fingerprints, language, packing, pages, personal_data, repeats, vectors
 from hopgraph.sources.workspace import scratch_path
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -72,6 +72,11 @@ def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     return packing.pack_documents(table(spark, tables_dir, "documents"), ranks_path(tokenizer_dir), with_ids=False)
 
 
+def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 400 bytes or more that occur elsewhere."""
+    return repeats.remove_repeats(table(spark, tables_dir, "documents"), with_text=False)
+
+
 def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's token ids, and of the text that decoding them gives back."""
     path = ranks_path(tokenizer_dir)
