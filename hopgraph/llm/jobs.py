@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopgraph.llm import byte_bpe, chat, fingerprints, language, packing, pages, personal_data, repeats, vectors
+from hopgraph.llm import byte_bpe, chat, fingerprints, language, packing, pages, personal_data, repeats, shingle_join, vectors
 from hopgraph.sources.workspace import scratch_path
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -92,6 +92,11 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     return chat.turn_digests(chat.format_conversations(turns))
 
 
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the group of near-duplicates it belongs to."""
+    return shingle_join.link_documents(table(spark, tables_dir, "documents"))
+
+
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number and place of the personal data in every document."""
     found = table(spark, tables_dir, "documents").select("doc_id", personal_data.personal_data(F.col("text")).alias("every"))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +16,7 @@ def block_pairs(rows: DataFrame, group: list[str], ident: str, block: int) -> Da
     """Deals groups into tasks in which every two rows of a group meet exactly once.
 
     Groups of one row are left out. Larger ones are cut into blocks of about
-    ``block`` rows, and each two blocks make a task. The result is partitioned
+    ``block`` rows, and each two blocks make a task. The result is partitioned and sorted
     by the column ``task`` and has a column ``side``: rows of side 0 are to be compared
     with each other, and those of side 1 with those of side 2.
     """
@@ -24,7 +27,7 @@ def block_pairs(rows: DataFrame, group: list[str], ident: str, block: int) -> Da
     dealt = cut.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
     task = F.xxhash64(*group, F.least("_own", "_other"), F.greatest("_own", "_other"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return dealt.select("*", task.alias("task"), F.when(F.col("_own") == F.col("_other"), 0).when(F.col("_own") < F.col("_other"), 1).otherwise(2).alias("side")).drop("_n", "_blocks", "_own", "_other").repartition(parts, "task")
+    return dealt.select("*", task.alias("task"), F.when(F.col("_own") == F.col("_other"), 0).when(F.col("_own") < F.col("_other"), 1).otherwise(2).alias("side")).drop("_n", "_blocks", "_own", "_other").repartition(parts, "task").sortWithinPartitions("task")
 
 
 def smallest_linked(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -44,3 +47,16 @@ def components_of(links: DataFrame) -> DataFrame:
     """(node, component) for all nodes of ``links`` (node, other); component is the smallest node reachable."""
     ends = links.select("node", F.col("other").alias("hub")).union(links.select(F.col("other").alias("node"), F.col("other").alias("hub"))).distinct()
     return connected_components(ends, ends.select("node").distinct(), member="node", group="hub").select("node", "component")
+
+
+def whole_tasks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of one task at a time, from a partition of ``block_pairs``."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        for task, rows in batch.groupby("task", sort=False):
+            if held and held[0]["task"].iloc[0] != task:
+                yield pd.concat(held, ignore_index=True)
+                held = []
+            held.append(rows)
+    if held:
+        yield pd.concat(held, ignore_index=True)

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopgraph.llm.linking import block_pairs, components_of, smallest_linked
+from hopgraph.llm.linking import block_pairs, components_of, smallest_linked, whole_tasks
 from hopgraph.sources.workspace import scratch_path
 
 PIVOTS = 128
@@ -80,11 +80,8 @@ def link_vectors(embeddings: DataFrame, *, threshold: float = 0.95) -> DataFrame
     met = block_pairs(listed, ["list"], "node", BLOCK)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        if rows.empty:
-            return
         found = []
-        for _, own in rows.groupby("task", sort=False):
+        for own in whole_tasks(batches):
             x, node, copies = unit(own["v"]), own["node"].to_numpy(), own["copies"].to_numpy()
             near = np.stack(own["near"].to_numpy()).astype(np.uint64)
             bits = np.stack([np.bitwise_or.reduce(np.where(near // 64 == k, np.uint64(1) << near % np.uint64(64), np.uint64(0)), axis=1) for k in (0, 1)], axis=1)
