@@ -156,8 +156,8 @@ def remove_repeats(documents: DataFrame, *, length: int = LENGTH, with_text: boo
         for part, starts, where, _ in parts:
             own, used = where[hits[used : used + len(where)]], used + len(where)
             owner = np.searchsorted(starts, own, "right") - 1
-            new = np.flatnonzero(np.concatenate([[True], (np.diff(own) > length) | (np.diff(owner) > 0)])) if len(own) else []
-            for a, b in zip(new, [*new[1:], len(own)], strict=True):
+            new = np.flatnonzero(np.concatenate([[True], (np.diff(own) > length) | (np.diff(owner) > 0)])[: len(own)])
+            for a, b in zip(new, np.append(new[1:], len(own))[: len(new)], strict=True):
                 k = int(owner[a])
                 spans.setdefault(part.start + k, []).append((int(own[a] - starts[k]), int(own[b - 1] - starts[k]) + length))
         out = []

@@ -171,4 +171,5 @@ def link_documents(documents: DataFrame, *, percent: int = PERCENT) -> DataFrame
     links.distinct().write.parquet(path)
     components = components_of(spark.read.parquet(path))
     classes = nodes.join(components, "node", "left").select("same", F.coalesce("component", "node").alias("component"))
-    return found.select("doc_id", "n_shingles", "same").join(classes, "same", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    alone = F.encode(F.col("doc_id").cast("string"), "utf-8")  # keeps documents without a class apart in the join
+    return found.select("doc_id", "n_shingles", F.coalesce("same", alone).alias("same")).join(classes, "same", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
