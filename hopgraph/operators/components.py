@@ -1,16 +1,19 @@
-"""Connected components of the co-member graph, labelled by smallest member id.
-
-Labels spread over the bipartite member–group graph, so no pair list is built:
-
-1. each group takes the smallest label among its members (a partial min
-   aggregate, so a huge group reaches the shuffle as one row per task);
-2. each member takes the smallest label among its groups;
-3. shortcut: each member takes its label's own label (pointer jumping), which
-   collapses long chains in few iterations.
-
-Iterations stop when no label changes. Each iteration's labels are written
-under the checkpoint folder, which cuts the lineage and survives executor
-loss.
+"""Connected components of a member–group graph, labelled by smallest member id.
+
+The graph is contracted, so no pair list is built and no round touches the whole
+graph again:
+
+1. each group names a lead, the member that comes first in a random order of
+   this round (a partial aggregate, so a huge group reaches the shuffle as one
+   row per task);
+2. each member moves to the first lead among its groups;
+3. members that moved to the same lead become one node. The next round works on
+   these nodes and on the groups that still join several of them.
+
+A random order at least halves long chains on average, so the rounds grow with the
+logarithm of the longest chain. Rounds are written under the checkpoint
+folder, which cuts the lineage and survives executor loss. Joins on a large
+group or node keep one row per key on the other side, so adaptive execution can split them.
 """
 
 from __future__ import annotations
@@ -32,33 +35,25 @@ def connected_components(
     """(member, component, size) for every member of ``population``."""
     spark = ms.sparkSession
     state = (state_dir or scratch_path(spark, "components")).rstrip("/")
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    graph = (
-        ms.select(member, group).join(population.select(member), member, "left_semi")
-        .repartition(n, member)
-        .persist()
-    )
-    labels = population.select(member, F.col(member).alias("label"))
-    it = 0
-    try:
-        while True:
-            group_label = graph.join(labels, member).groupBy(group).agg(F.min("label").alias("label"))
-            spread = graph.join(group_label, group).groupBy(member).agg(F.min("label").alias("label"))
-            parent = spread.select(F.col(member).alias("label"), F.col("label").alias("_up"))
-            jumped = spread.join(parent, "label", "left").select(
-                member, F.least("label", F.coalesce("_up", "label")).alias("label")
-            )
-            path = f"{state}/labels/iteration={it}"
-            jumped.write.mode("overwrite").parquet(path)
-            new = spark.read.parquet(path)
-            changed = new.join(labels.withColumnRenamed("label", "_old"), member).where(
-                F.col("label") < F.col("_old")
-            ).limit(1).count()
-            labels = new
-            it += 1
-            if changed == 0:
-                break
-    finally:
-        graph.unpersist()
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(member, F.col("label").alias("component"), "size")
+    members = population.select(F.col(member).alias("node")).distinct()
+    edges = ms.select(F.col(member).alias("node"), F.col(group).alias("hub")).join(members, "node", "left_semi")
+    labels = members.select(F.col("node").alias("member"), "node")
+    step = 0
+    while True:
+        first = F.struct(F.xxhash64("node", F.lit(step)).alias("turn"), "node")
+        leads = edges.groupBy("hub").agg(F.min(first).alias("lead"), F.max(first).alias("last")).where("lead < last").select("hub", "lead")
+        linked = edges.join(leads, "hub")
+        moves = linked.groupBy("node").agg(F.min("lead").alias("lead")).select("node", F.col("lead.node").alias("root"))
+        path = f"{state}/round={step}"
+        moves.write.mode("overwrite").parquet(f"{path}/moves")
+        moves = spark.read.parquet(f"{path}/moves")
+        if moves.isEmpty():
+            break
+        labels = labels.join(moves, "node", "left").select("member", F.coalesce("root", "node").alias("node"))
+        edges.join(moves, "node").select(F.col("root").alias("node"), "hub").distinct().write.mode("overwrite").parquet(f"{path}/edges")
+        edges = spark.read.parquet(f"{path}/edges")
+        step += 1
+    labels.write.mode("overwrite").parquet(f"{state}/labels")
+    labels = spark.read.parquet(f"{state}/labels")
+    components = labels.groupBy("node").agg(F.min("member").alias("component"), F.count(F.lit(1)).alias("size"))
+    return labels.join(components, "node").select(F.col("member").alias(member), "component", "size")
