@@ -20,6 +20,8 @@ from hopgraph.llm.text_arrays import groups_by_size, mix
 
 PROFILE_LENGTH = 300
 UNKNOWN = "und"
+#: Profiles go to every task, so their number is bounded.
+MAX_LANGUAGES = 10_000
 _GRAM_BITS = 40
 
 
@@ -74,8 +76,10 @@ def learn_profiles(labelled: DataFrame, *, documents_per_language: int = 2000, l
     """
     labelled = labelled.select("doc_id", "text", "lang").where("lang is not null and text is not null")
     shares = labelled.groupBy("lang").agg((F.lit(float(documents_per_language)) / F.count(F.lit(1))).alias("share"))
+    if shares.limit(MAX_LANGUAGES + 1).count() > MAX_LANGUAGES:
+        raise ValueError(f"more than {MAX_LANGUAGES} languages")
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_003)) / 1_000_003.0
-    sample = labelled.join(shares, "lang").where(draw < F.col("share")).select("lang", "text")
+    sample = labelled.join(F.broadcast(shares), "lang").where(draw < F.col("share")).select("lang", "text")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:

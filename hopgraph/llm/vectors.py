@@ -20,12 +20,31 @@ from hopgraph.llm.linking import block_pairs, components_of, smallest_linked, wh
 from hopgraph.sources.workspace import scratch_path
 
 PIVOTS = 128
+#: Vectors from which the pivots are chosen.
+SAMPLE = 2048
 NEAREST = 6
 SHARED = 3
 #: Vectors compared at once; longer lists are cut into blocks of this size.
 BLOCK = 1024
 
 
+def spread_out(sample: list[list[float]]) -> list[list[float]]:
+    """Up to ``PIVOTS`` vectors of which no two point nearly the same way. Pivots
+    inside one dense group would order its members by chance."""
+    chosen: list[list[float]] = []
+    units = np.zeros((0, 0))
+    for v in sample:
+        x = np.asarray(v, float)
+        x = x / np.abs(x).max()
+        x /= np.linalg.norm(x)
+        if not chosen:
+            chosen, units = [v], x[None]
+        elif len(chosen) < PIVOTS and len(x) == units.shape[1] and (units @ x).max() < 0.6:
+            chosen.append(v)
+            units = np.vstack([units, x])
+    return chosen
+
+
 def _lowest_shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The ``SHARED`` lowest pivots that two sets (128 bits in two columns) have in common, as a set."""
     left, out = a & b, np.zeros_like(a)
@@ -55,7 +74,7 @@ def link_vectors(embeddings: DataFrame, *, threshold: float = 0.95) -> DataFrame
     path = scratch_path(spark, "vectors")
     distinct.write.parquet(path)
     distinct = spark.read.parquet(path)
-    pivots = [r.v for r in distinct.orderBy(F.xxhash64("node", F.lit(3))).limit(PIVOTS).select("v").collect()]
+    pivots = spread_out([r.v for r in distinct.orderBy(F.xxhash64("node", F.lit(3))).limit(SAMPLE).select("v").collect()])
 
     kind = dict(distinct.dtypes)["v"]
 
