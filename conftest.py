@@ -12,6 +12,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 
+# Python workers that Spark starts import the library too.
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [os.path.dirname(os.path.abspath(__file__)), os.environ.get("PYTHONPATH")]))
+
+
 def data_root() -> str:
     """Folder that holds sf0.001, sf0.01 and sf0.1 (required setting)."""
     return os.environ["TEST_DATA_DIR"]
@@ -28,6 +32,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="hopgraph-test-warehouse-"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -6,7 +6,7 @@
 * ``co_member_pairs`` / ``member_edges`` / ``adjacency_lists`` materialise the
   projected member graph. A group of k members yields k(k-1) pairs, so these
   are produced only where a result is defined over pairs, and large groups are
-  spread over many tasks by salting rather than left in one.
+  split into parts by their size rather than left in one task.
 """
 
 from __future__ import annotations
@@ -16,13 +16,8 @@ from pyspark.sql import functions as F
 
 from hopgraph.operators.numbering import dense_index
 
-# Groups with at least this many distinct members are treated as hot: their
-# rows are spread over many tasks instead of one.
-DEFAULT_HOT_GROUP_SIZE = 50_000
-# Largest number of hot groups whose names are broadcast to every task.
-MAX_BROADCAST_HOT_GROUPS = 200_000
-# Number of buckets a hot group's members are hashed into for pair building.
-DEFAULT_PAIR_SALTS = 64
+# Members of a group that one task handles at most, on average. Larger groups are split.
+PART_SIZE = 1_000
 
 
 def member_ids(kept: DataFrame, name_col: str = "name") -> DataFrame:
@@ -69,75 +64,31 @@ def count_groups(ms: DataFrame) -> DataFrame:
     return ms.agg(F.count_distinct("title").cast("long").alias("n_groups"))
 
 
-def hot_groups(
-    ms: DataFrame,
-    *,
-    group: str = "title",
-    keys: tuple[str, ...] = (),
-    threshold: int = DEFAULT_HOT_GROUP_SIZE,
-    max_groups: int = MAX_BROADCAST_HOT_GROUPS,
+def split_groups(
+    ms: DataFrame, *, member: str = "id", group: str = "title", keys: tuple[str, ...] = (), part_size: int = PART_SIZE
 ) -> DataFrame:
-    """Groups with at least ``threshold`` members, as a broadcastable frame.
+    """(keys…, member, group, parts, part): each group's rows dealt into as many parts as its size asks for.
 
-    There are at most rows/threshold of them; the count is checked and the
-    threshold raised until at most ``max_groups`` remain, so broadcasting the
-    result is always bounded.
+    Joins on (group, part) then keep every task to about ``part_size`` members
+    of a group, whatever the group's size.
     """
-    sizes = group_sizes(ms, group, keys=keys).where(F.col("n_members") >= threshold)
-    n = sizes.count()
-    if n > max_groups:
-        # Keep only the max_groups largest groups hot: find the size cut-off
-        # from the distribution of sizes (one row per distinct size).
-        by_size = sizes.groupBy("n_members").count().orderBy(F.desc("n_members"))
-        cut = (
-            by_size.withColumn("_cum", F.sum("count").over(_running_desc()))
-            .where(F.col("_cum") <= max_groups)
-            .agg(F.min("n_members"))
-            .first()[0]
-        )
-        sizes = sizes.where(F.col("n_members") >= (cut if cut is not None else threshold * 2**40))
-    return F.broadcast(sizes.select(*keys, group))
-
-
-def _running_desc():
-    from pyspark.sql import Window
-
-    return Window.orderBy(F.desc("n_members")).rowsBetween(Window.unboundedPreceding, 0)
-
-
-def co_member_pairs(
-    ms: DataFrame,
-    *,
-    hot_threshold: int = DEFAULT_HOT_GROUP_SIZE,
-    salts: int = DEFAULT_PAIR_SALTS,
-) -> DataFrame:
-    """(title, src, dst): every ordered pair of different members of a group.
+    parts = F.ceil(F.col("n_members") / F.lit(part_size)).cast("int")
+    sizes = group_sizes(ms, group, member, keys).select(*keys, group, parts.alias("parts"))
+    part = F.pmod(F.xxhash64(member), F.col("parts")).cast("int")
+    return ms.join(sizes, [*keys, group]).select(*keys, member, group, "parts", part.alias("part"))
 
-    Ordinary groups use a shuffle join on the title. A hot group would put all
-    of its k(k-1) pairs into one task, so its rows are salted: the left side
-    is bucketed by a hash of the member id and the right side replicated over
-    the buckets, spreading the group's pairs over ``salts`` tasks. No group is
-    capped or skipped.
-    """
-    base = ms.select("title", "id").distinct()
-    hot = hot_groups(base, threshold=hot_threshold)
-    normal = base.join(hot, "title", "left_anti")
-    hot_rows = base.join(hot, "title", "left_semi")
 
-    left = normal.select("title", F.col("id").alias("src"))
-    right = normal.select("title", F.col("id").alias("dst"))
-    plain = left.join(right, "title").where(F.col("src") != F.col("dst"))
+def co_member_pairs(ms: DataFrame, *, part_size: int = PART_SIZE) -> DataFrame:
+    """(title, src, dst): every ordered pair of different members of a group.
 
-    hleft = hot_rows.select(
-        "title", F.col("id").alias("src"), F.pmod(F.xxhash64("id"), F.lit(salts)).alias("_salt")
-    )
-    hright = hot_rows.select(
-        "title", F.col("id").alias("dst"), F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt")
-    )
-    salted = (
-        hleft.join(hright, ["title", "_salt"]).where(F.col("src") != F.col("dst")).select("title", "src", "dst")
-    )
-    return plain.select("title", "src", "dst").unionByName(salted)
+    Groups are split by size and every two parts of a group are joined on their
+    own, so no task builds more than about ``part_size`` squared pairs at once. No group is capped or skipped.
+    """
+    rows = split_groups(ms.select("title", "id").distinct(), part_size=part_size)
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    left = rows.select("title", F.col("id").alias("src"), F.col("part").alias("_a"), every_part.alias("_b"))
+    right = rows.select("title", F.col("id").alias("dst"), F.col("part").alias("_b"), every_part.alias("_a"))
+    return left.join(right, ["title", "_a", "_b"]).where(F.col("src") != F.col("dst")).select("title", "src", "dst")
 
 
 def member_edges(pairs: DataFrame) -> DataFrame:

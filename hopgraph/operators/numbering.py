@@ -65,26 +65,3 @@ def _number_frozen(ranged: DataFrame, within: list[str], index_col: str, start:
         .withColumn(index_col, (F.col("_offset") + F.col("_pos") - F.col("_first") + F.lit(start)).cast("long"))
         .drop("_pid", "_pos", "_offset", "_first")
     )
-
-
-def number_pieces(frozen: DataFrame, piece_cols: Sequence[str], pos_col: str, *, within: Sequence[str] = (),
-                  index_col: str = "idx", start: int = 0) -> DataFrame:
-    """Number rows of an already materialised frame whose order is given by
-    ``piece_cols`` (ordering the pieces) and ``pos_col`` (order inside a piece).
-
-    Used for text files, where a piece is one input split and the position is
-    the row's place in the scan of that split.
-    """
-    within = list(within)
-    pieces = frozen.groupBy(*within, *piece_cols).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(pos_col).alias("_first")
-    )
-    order = Window.partitionBy(*within).orderBy(*piece_cols).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = pieces.withColumn("_offset", F.coalesce(F.sum("_n").over(order), F.lit(0)))
-    return (
-        frozen.join(F.broadcast(offsets.drop("_n")), [*within, *piece_cols])
-        .withColumn(index_col, (F.col("_offset") + F.col(pos_col) - F.col("_first") + F.lit(start)).cast("long"))
-        .drop("_offset", "_first")
-    )

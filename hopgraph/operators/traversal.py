@@ -38,11 +38,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from hopgraph.operators.graph import DEFAULT_HOT_GROUP_SIZE, hot_groups
+from hopgraph.operators.graph import PART_SIZE, split_groups
 from hopgraph.sources.workspace import committed, scratch_path
 
-DEFAULT_SALTS = 64
-
 
 def frontier_search(
     ms: DataFrame,
@@ -56,8 +54,7 @@ def frontier_search(
     limit_col: str | None = None,
     origin_col: str | None = None,
     state_dir: str | None = None,
-    hot_threshold: int = DEFAULT_HOT_GROUP_SIZE,
-    salts: int = DEFAULT_SALTS,
+    part_size: int = PART_SIZE,
 ) -> DataFrame:
     """Breadth-first search from ``seeds`` over the bipartite graph ``ms``.
 
@@ -80,15 +77,9 @@ def frontier_search(
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     graph = ms.select(*gk, member, group).distinct()
-    hot = hot_groups(graph, group=group, keys=tuple(gk), threshold=hot_threshold)
-    by_member = graph.repartition(n, *gk, member).persist()
-    normal_by_group = graph.join(hot, [*gk, group], "left_anti").repartition(n, *gk, group).persist()
-    hot_by_group = (
-        graph.join(hot, [*gk, group], "left_semi")
-        .withColumn("_salt", F.pmod(F.xxhash64(member), F.lit(salts)))
-        .repartition(n, *gk, group, "_salt")
-        .persist()
-    )
+    # Each row carries its group's number of parts, so no round looks at group sizes again.
+    by_member = split_groups(graph, member=member, group=group, keys=tuple(gk), part_size=part_size).repartition(n, *gk, member).persist()
+    by_group = by_member.drop("parts").repartition(n, *gk, group, "part").persist()
 
     def frontier_path(r: int) -> str:
         return f"{state}/frontier/round={r}"
@@ -105,15 +96,17 @@ def frontier_search(
         return spark.read.schema(f_schema).parquet(frontier_path(k))
 
     def groups_of(frontier: DataFrame) -> DataFrame:
-        touched = by_member.join(frontier, [*gk, member]).select(*sk, *gk, group, *carry, *origin)
-        return reduce_rows(touched, [*sk, *gk, group, *carry])
+        touched = by_member.join(frontier, [*gk, member]).select(*sk, *gk, group, "parts", *carry, *origin)
+        return reduce_rows(touched, [*sk, *gk, group, "parts", *carry])
 
     sizes: dict[int, int] = {}
+    if state_dir:
+        _claim_state(state, graph, start, [*gk, member, group])
     if not committed(frontier_path(0)):
         start.write.mode("overwrite").parquet(frontier_path(0))
     # Resume after the last round whose frontier was committed.
     r = 0
-    while committed(frontier_path(r + 1)):
+    while (max_hops is None or r < max_hops) and committed(frontier_path(r + 1)):
         r += 1
 
     try:
@@ -129,12 +122,8 @@ def frontier_search(
                 level = level.join(before, [*sk, *gk, group], "left_anti")
 
             cols = [*sk, *gk, member, *carry, *origin]
-            hot_level = level.join(hot, [*gk, group], "left_semi").withColumn(
-                "_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
-            )
-            reached = normal_by_group.join(level, [*gk, group]).select(*cols).unionByName(
-                hot_by_group.join(hot_level, [*gk, group, "_salt"]).select(*cols)
-            )
+            spread = level.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            reached = by_group.join(spread, [*gk, group, "part"]).select(*cols)
             nxt = reduce_rows(reached, [*sk, *gk, member, *carry]).join(
                 frontier.select(*sk, *gk, member), [*sk, *gk, member], "left_anti"
             )
@@ -147,14 +136,29 @@ def frontier_search(
             r += 1
     finally:
         by_member.unpersist()
-        normal_by_group.unpersist()
-        hot_by_group.unpersist()
+        by_group.unpersist()
 
     out_schema = StructType([*f_schema.fields, StructField("round", IntegerType())])
     out = spark.read.schema(out_schema).parquet(f"{state}/frontier").where(F.col("round") <= r)
     return out.select(*sk, *gk, member, F.col("round").alias("distance"), *origin)
 
 
+def _claim_state(state: str, graph: DataFrame, start: DataFrame, columns: list[str]) -> None:
+    """Ties a state folder to its search: the same graph and seeds may resume
+    there, with any hop limit, and others are refused."""
+    def digest(df: DataFrame) -> str:
+        row = df.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*df.columns)), F.bit_xor(F.xxhash64(F.lit(1), *df.columns))).first()
+        return ":".join(map(str, row))
+
+    mark = f"{digest(graph.select(*columns))} {digest(start)}"
+    path = f"{state}/search"
+    spark = graph.sparkSession
+    if not committed(path):
+        spark.createDataFrame([(mark,)], "value string").write.mode("overwrite").text(path)
+    elif spark.read.text(path).first()[0] != mark:
+        raise ValueError(f"{state} holds the rounds of another search: its graph or seeds differ")
+
+
 def population_distances(population: DataFrame, reached: DataFrame, keys: Sequence[str] = (), member: str = "id") -> DataFrame:
     """Left-join search results onto a population: NULL = not reached."""
     return population.join(reached.select(*keys, member, "distance"), [*keys, member], "left")

@@ -61,6 +61,7 @@ BOUNDED_DISTANCES_WITH_ISOLATED_SQL = "WITH RECURSIVE " + DIST_CTE + """
 SELECT i.id, CAST(w.d AS INTEGER) AS distance FROM ids i LEFT JOIN walk w ON w.v = i.id"""
 UNBOUNDED_DISTANCES_SQL = "WITH RECURSIVE " + _distance_cte(max_hops=None) + "\nSELECT id, distance FROM dist"
 LABELLED_DISTANCES_SQL = "WITH RECURSIVE " + DIST_CTE + "\nSELECT name, cohort, distance FROM labelled"
+COHORT_DISTANCES_SQL = LABELLED_DISTANCES_SQL + " WHERE cohort = 2"
 COHORT_TOTALS_SQL = "WITH RECURSIVE " + DIST_CTE + """,
 per AS (SELECT c.cohort, count(l.name) AS n FROM cohort_lists c LEFT JOIN labelled l USING (cohort) GROUP BY c.cohort)
 SELECT cohort, n, sum(n) OVER () AS total, 100.0 * n / nullif(sum(n) OVER (), 0) AS pct FROM per"""
@@ -215,6 +216,11 @@ def labelled_distances(spark: SparkSession, tables_dir: str, source: str = DEFAU
     return lab.select("name", F.col("cohort").cast("int").alias("cohort"), "distance")
 
 
+def cohort_distances(spark: SparkSession, tables_dir: str, source: str = DEFAULT_SOURCE, cohort: int = 2) -> DataFrame:
+    """(name, cohort, distance): one cohort's members, those not reached included."""
+    return S.filter_cohort(labelled_distances(spark, tables_dir, source), cohort)
+
+
 def cohort_totals(spark: SparkSession, tables_dir: str, source: str = DEFAULT_SOURCE) -> DataFrame:
     """(cohort, n, total, pct): population per cohort and its share."""
     lab = list_graph(spark, tables_dir).labelled(source)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hopgraph.operators import credits as C
 from hopgraph.operators import feed as FD
 from hopgraph.operators import stats as S
+from hopgraph.operators.numbering import dense_index
 from hopgraph.plans.build import DEFAULT_SOURCE, CreditGraph, kept_list_credits, list_graph
 from hopgraph.plans.distance_queries import DIST_CTE, _graph_cte_from, _distance_cte, _HIST_BODY
 from hopgraph.plans.credit_queries import _TITLES_CTE
@@ -109,6 +110,13 @@ WHERE b.name IS NULL OR a.name IS NULL OR b.distance IS DISTINCT FROM a.distance
 # --- jobs -------------------------------------------------------------------
 
 
+FEED_TITLE_GROWTH_SQL = "WITH " + _TITLES_CTE + "," + _FEED_TITLES + """,
+casts AS (SELECT title, name, 1 AS in_list FROM titles UNION ALL SELECT title, name, 0 FROM ftitles),
+members AS (SELECT title, name, max(in_list) AS in_list FROM casts GROUP BY ALL),
+growth AS (SELECT title, CAST(sum(in_list) AS BIGINT) AS listed, CAST(sum(1 - in_list) AS BIGINT) AS gained FROM members GROUP BY title)
+SELECT row_number() OVER (ORDER BY gained DESC, title) AS position, title, listed, gained FROM growth"""
+
+
 def feed_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feed without redeliveries: each report as first received."""
     return FD.first_deliveries(credit_feed(spark, tables_dir))
@@ -166,6 +174,17 @@ def _with_feed_graph(spark: SparkSession, tables_dir: str) -> CreditGraph:
     return CreditGraph(kept)
 
 
+def feed_title_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(position, title, listed, gained): by title, how many members the lists
+    name and how many more the feed reports, most gained first."""
+    listed = list_graph(spark, tables_dir).kept.select("title", "name", F.lit(1).alias("in_list"))
+    reported = _feed_kept(spark, tables_dir).select("title", "name", F.lit(0).alias("in_list"))
+    members = listed.union(reported).groupBy("title", "name").agg(F.max("in_list").alias("in_list"))
+    titles = members.groupBy("title").agg(F.sum("in_list").cast("long").alias("listed"), F.sum(1 - F.col("in_list")).cast("long").alias("gained"))
+    order = titles.withColumn("_less", -F.col("gained"))
+    return dense_index(order, ["_less", "title"], index_col="position", start=1).select("position", "title", "listed", "gained")
+
+
 def separation_from_feed(spark: SparkSession, tables_dir: str, source: str = DEFAULT_SOURCE) -> DataFrame:
     """Distance histogram over the feed's credit reports alone."""
     g = CreditGraph(_feed_kept(spark, tables_dir).select("name", "cohort", "title"))

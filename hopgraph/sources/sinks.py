@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame
 def write_lines(lines: DataFrame, path: str, *, single_file: bool = True) -> None:
     """Write (line_no, line) rows in line order as UTF-8 text.
 
-    The sort is distributed (range partitioned); only the final hand-off to
-    one writer is serial when a single file is asked for.
+    One file is written by one task that sorts its lines itself; several files
+    are in order by name, each in order within.
     """
-    ordered = lines.orderBy("line_no").select("line")
-    if single_file:
-        ordered = ordered.coalesce(1)
+    placed = lines.repartition(1) if single_file else lines.repartitionByRange("line_no")
+    ordered = placed.sortWithinPartitions("line_no").select("line")
     ordered.write.mode("overwrite").option("lineSep", "\n").text(path)
 
 

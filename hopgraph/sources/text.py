@@ -1,76 +1,90 @@
 """Credit list text files: one blank-line-delimited record per person.
 
-``spark.read.text(..., lineSep="\\n\\n")`` splits the files with Hadoop's
-record reader, which handles records that cross split boundaries and gzip
-input (a gzip file is one split). A record is the text between two
-consecutive ``"\\n\\n"``, scanning left to right; carriage returns are
-ordinary characters.
-
-Record positions: each input split is read in file order, so the position of
-a record inside its file is the number of records in earlier splits of the
-file plus its place in its own split. Both come from the scan itself
-(``_metadata.file_block_start`` and ``monotonically_increasing_id``), frozen
-by a checkpoint and combined with a small per-split offsets table, so no
-window ever holds a whole file.
+A record is the text between two consecutive ``"\\n\\n"``, scanning left to right;
+carriage returns are ordinary characters. Files are read line by line, which no
+split boundary can disturb, and gzip files as one split. Of the empty lines in a
+row every other one, starting with the first, ends a record; the others are text, as is the last line of a file.
+So the rule needs each line's distance to the text before it, and that comes from
+the line's own split and a small table with one row per split.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hopgraph.operators.numbering import dense_index, number_pieces
+from hopgraph.operators.numbering import dense_index
 from hopgraph.sources.workspace import checkpoint_root
 
-RECORD_DELIMITER = "\n\n"
-
 
 def read_records(
-    spark: SparkSession,
-    inputs: Mapping[int, str | Sequence[str]],
-    *,
-    delimiter: str = RECORD_DELIMITER,
-    encoding: str = "UTF-8",
+    spark: SparkSession, inputs: Mapping[int, str | Sequence[str]], *, encoding: str = "UTF-8"
 ) -> DataFrame:
     """(cohort, record_index, value): every record of every input file.
 
     ``inputs`` maps a cohort code to its file(s), plain or gzip. Files of a
     cohort are taken in path order; ``record_index`` counts that cohort's
-    records from 0 in file order. ``encoding`` names the files' character set
-    (the text reader itself always decodes UTF-8, so other sets are decoded
-    from the raw bytes).
+    records from 0 in file order. A newline at the very end of a file ends its last
+    line. ``encoding`` names the files' character set (the text reader itself always
+    decodes UTF-8, so other sets are decoded from the raw bytes).
     """
     checkpoint_root(spark)
     frames = []
     for cohort, paths in inputs.items():
-        paths = [paths] if isinstance(paths, str) else list(paths)
-        raw = spark.read.text(paths, lineSep=delimiter)
-        if encoding.upper().replace("_", "-") in ("UTF-8", "UTF8"):
-            value = F.col("value")
-        else:
-            # The reader keeps each record's raw bytes; decode them here.
-            value = F.decode(F.col("value").cast("binary"), encoding)
+        raw = spark.read.text([paths] if isinstance(paths, str) else list(paths), lineSep="\n")
+        utf8 = encoding.upper().replace("_", "-") in ("UTF-8", "UTF8")
         frames.append(
             raw.select(
                 F.lit(cohort).cast("int").alias("cohort"),
                 F.col("_metadata.file_path").alias("_file"),
                 F.col("_metadata.file_block_start").alias("_block"),
                 F.monotonically_increasing_id().alias("_pos"),
-                value.alias("value"),
+                (F.col("value") if utf8 else F.decode(F.col("value").cast("binary"), encoding)).alias("value"),
             )
         )
-    scanned = frames[0]
-    for f in frames[1:]:
-        scanned = scanned.unionByName(f)
-    frozen = scanned.checkpoint(eager=True)
-    numbered = number_pieces(frozen, ["_file", "_block"], "_pos", within=["cohort"], index_col="record_index")
-    return numbered.select("cohort", "record_index", "value")
+    frozen = reduce(DataFrame.unionByName, frames).checkpoint(eager=True)
+
+    split = ["cohort", "_file", "_block"]
+    has_text = F.col("value") != ""
+    before = Window.partitionBy("cohort", "_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = frozen.groupBy(*split).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"), F.max(F.when(has_text, F.col("_pos"))).alias("_text")
+    )
+    splits = splits.withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first"))
+    splits = splits.withColumn("_lines", F.sum("_n").over(Window.partitionBy("cohort", "_file")))
+    # A file begins as if text stood two lines before it: its first line ends nothing.
+    splits = splits.withColumn("_earlier", F.coalesce(F.max(F.col("_start") + F.col("_text")).over(before), F.lit(-2)))
+
+    lines = frozen.join(F.broadcast(splits.select(*split, "_start", "_earlier", "_lines")), split).withColumn("_line", F.col("_start") + F.col("_pos"))
+    in_split = Window.partitionBy(*split).orderBy("_pos")
+    last_text = F.coalesce(F.max(F.when(has_text, F.col("_line"))).over(in_split.rowsBetween(Window.unboundedPreceding, -1)), F.col("_earlier"))
+    lines = lines.withColumn("_ends", (~has_text & ((F.col("_line") - last_text) % 2 == 1) & (F.col("_line") < F.col("_lines") - 1)).cast("int"))
+    lines = lines.withColumn("_record", F.sum("_ends").over(in_split.rowsBetween(Window.unboundedPreceding, 0)))
+
+    order = Window.partitionBy("cohort").orderBy("_file", "_block")
+    offsets = lines.groupBy(*split).agg(F.sum("_ends").alias("_ends")).select(
+        *split,
+        (F.coalesce(F.sum("_ends").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+         + F.dense_rank().over(Window.partitionBy("cohort").orderBy("_file")) - 1).alias("_offset"),
+    )
+    return (
+        lines.where("_ends = 0")
+        .join(F.broadcast(offsets), split)
+        .groupBy("cohort", (F.col("_offset") + F.col("_record")).cast("long").alias("record_index"))
+        .agg(F.sort_array(F.collect_list(F.struct("_line", "value"))).alias("_lines"))
+        .select("cohort", "record_index", F.array_join("_lines.value", "\n").alias("value"))
+    )
 
 
 def attach_record_numbers(records: DataFrame, keys: DataFrame) -> DataFrame:
     """Give the k-th record of each cohort the k-th smallest ``record_no`` of
-    ``keys`` (cohort, record_no) — the numbering the files were written in."""
+    ``keys`` (cohort, record_no) — the numbering the files were written in.
+    Fails while it runs if a cohort has more records than keys or the other way round."""
     ranked = dense_index(keys.select("cohort", "record_no"), ["record_no"], within=["cohort"], index_col="record_index")
-    return records.join(ranked, ["cohort", "record_index"], "inner").select("record_no", "cohort", "value")
+    both = records.join(ranked, ["cohort", "record_index"], "full")
+    paired = F.col("record_no").isNotNull() & F.col("value").isNotNull()
+    checked = F.when(paired, F.col("record_no")).otherwise(F.raise_error(F.lit("records and record numbers differ in number")).cast("long"))
+    return both.select(checked.alias("record_no"), "cohort", "value")

@@ -36,15 +36,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def path_exists(path: str) -> bool:
-    """Whether a file exists, for local paths and any file system URI that
-    Arrow understands (HDFS, S3, GCS, …). Metadata only; reads no data."""
-    from pyarrow import fs
-
-    try:
-        filesystem, inner = fs.FileSystem.from_uri(path)
-    except (ValueError, TypeError, OSError):
-        filesystem, inner = fs.LocalFileSystem(), path
-    return filesystem.get_file_info(inner).type != fs.FileType.NotFound
+    """Whether a file or folder exists, in any file system that the session can
+    read. Metadata only; errors of the file system are raised."""
+    context = SparkSession.getActiveSession().sparkContext
+    hadoop_path = context._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(context._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
 def committed(path: str) -> bool:

@@ -67,7 +67,8 @@ def _batch_writer(spark: SparkSession, out_dir: str, cohorts: DataFrame):
         """Earliest receipt of each feed_id accepted by earlier batches."""
         if not path_exists(f"{out_dir}/accepted"):
             return None
-        done = spark.read.parquet(f"{out_dir}/accepted").where(F.col("batch") < batch_id)
+        # The schema is given: a stop during the first write leaves no finished file to infer it from.
+        done = spark.read.schema("feed_id long, received_at timestamp, batch long").parquet(f"{out_dir}/accepted").where(F.col("batch") < batch_id)
         return done.groupBy("feed_id").agg(F.min("received_at").alias("_seen"))
 
     def process(batch: DataFrame, batch_id: int) -> None:

@@ -13,7 +13,7 @@ from hopgraph.plans.distance_queries import DIST_CTE
 from hopgraph.plans.graph_queries import GRAPH_CTE
 from hopgraph.sources.tables import cohort_lists
 from hopgraph.streaming import feed_stream
-from tests.conftest import duck_views
+from conftest import duck_views
 
 EXACT_PAIRS_CTE = "WITH RECURSIVE " + DIST_CTE + """,
 apsp(s, v, d) USING KEY (s, v) AS (

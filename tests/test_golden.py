@@ -179,6 +179,21 @@ def test_gzip_and_split_sizes_give_same_records(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("last", ["end", "end\n", "", "\n"])
+def test_newlines_in_a_row_are_paired_from_the_left(spark, tmp_path, last):
+    text = "\n\n".join([*("x" * (i % 5) + "\n" * (i % 4) for i in range(120)), last])
+    (tmp_path / "runs.list").write_text(text + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("37", "64", "1000", old):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            got = read_records(spark, {1: str(tmp_path / "runs.list")}).orderBy("record_index").collect()
+            assert [r["value"] for r in got] == text.split("\n\n")
+            assert [r["record_index"] for r in got] == list(range(len(got)))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
 def test_three_newlines_and_crlf(spark, tmp_path):
     p = tmp_path / "odd.list"
     p.write_bytes("A\tX (2012)\n\n\nB\tY (2012)\r\n\r\nC\tZ (2012)".encode())

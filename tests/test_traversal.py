@@ -57,19 +57,19 @@ def ms(spark, ms_rows):
     return spark.createDataFrame(ms_rows, "id long, title string")
 
 
-@pytest.mark.parametrize("hot_threshold", [1_000_000, 5])
-def test_search_matches_brute_force(spark, ms, ms_rows, hot_threshold):
+@pytest.mark.parametrize("part_size", [1_000_000, 5])
+def test_search_matches_brute_force(spark, ms, ms_rows, part_size):
     source = ms_rows[0][0]
     seeds = spark.createDataFrame([(source,)], "id long")
     for hops in (2, None):
         got = {r["id"]: r["distance"] for r in T.frontier_search(
-            ms, seeds, max_hops=hops, hot_threshold=hot_threshold, salts=4).collect()}
+            ms, seeds, max_hops=hops, part_size=part_size).collect()}
         assert got == brute_distances(ms_rows, source, hops)
 
 
-def test_pairs_with_salted_hot_groups_match_plain(spark, ms, ms_rows):
-    plain = sorted(tuple(r) for r in G.co_member_pairs(ms, hot_threshold=1_000_000).collect())
-    salted = sorted(tuple(r) for r in G.co_member_pairs(ms, hot_threshold=5, salts=4).collect())
+def test_pairs_of_split_groups_match_plain(spark, ms, ms_rows):
+    plain = sorted(tuple(r) for r in G.co_member_pairs(ms, part_size=1_000_000).collect())
+    salted = sorted(tuple(r) for r in G.co_member_pairs(ms, part_size=5).collect())
     assert plain == salted
     by_group = defaultdict(set)
     for m, g in ms_rows:
@@ -168,7 +168,16 @@ def test_dense_index_is_gap_free_in_order(spark):
     assert sorted(ids) == list(range(len(set(names))))
 
 
-def test_hot_group_threshold_is_bounded(spark, ms):
-    hot = G.hot_groups(ms, threshold=1, max_groups=10)
-    assert hot.count() <= 10
-    assert hot.where(F.col("title") == "hub").count() == 1
+def test_split_groups_deal_members_by_group_size(spark, ms):
+    parts = G.split_groups(ms.distinct(), part_size=3).groupBy("title").agg(F.count("*").alias("n"), F.max("parts").alias("parts"), F.max("part").alias("last"))
+    assert all(r["parts"] == -(-r["n"] // 3) and r["last"] < r["parts"] for r in parts.collect())
+
+
+def test_state_of_another_search_is_refused(spark, ms, ms_rows, tmp_path):
+    first, other = (spark.createDataFrame([(i,)], "id long") for i in (ms_rows[0][0], ms_rows[-1][0]))
+    state = str(tmp_path / "state")
+    T.frontier_search(ms, first, max_hops=4, state_dir=state)
+    got = {r["id"]: r["distance"] for r in T.frontier_search(ms, first, max_hops=2, state_dir=state).collect()}
+    assert got == brute_distances(ms_rows, ms_rows[0][0], 2)
+    with pytest.raises(ValueError, match="another search"):
+        T.frontier_search(ms, other, max_hops=2, state_dir=state)
