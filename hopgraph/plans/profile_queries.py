@@ -9,16 +9,19 @@ search from a sample of sources.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopgraph.operators import graph as G
 from hopgraph.operators import traversal as T
 from hopgraph.operators.components import connected_components
+from hopgraph.operators.stats import cohort_codes
 from hopgraph.plans.build import DEFAULT_MAX_HOPS, list_graph
 from hopgraph.plans.distance_queries import DIST_CTE
 from hopgraph.plans.graph_queries import GRAPH_CTE
-from hopgraph.sources.tables import separation_requests
+from hopgraph.sources.tables import cohort_lists, separation_requests
 
 # Relative standard deviation asked of the distinct-count sketches.
 DISTINCT_RSD = 0.005
@@ -172,19 +175,10 @@ def approx_degree_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _quantile_rows(adj.select("degree"), "degree")
 
 
-def _sample_sources(members: DataFrame, k: int, seed: int, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Up to k members (per key) chosen uniformly by a seeded hash.
-
-    Sampling is the point of this step: a per-key rank over a hash picks the
-    sample without collecting any group.
-    """
-    from pyspark.sql import Window
-
-    h = F.xxhash64(F.col("id"), F.lit(seed))
-    w = Window.partitionBy(*keys).orderBy(h) if keys else Window.orderBy(h)
-    if not keys:
-        return members.orderBy(h).limit(k)
-    return members.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")
+def _sample_sources(members: DataFrame, k: int, seed: int) -> DataFrame:
+    """Up to k members chosen uniformly by a seeded hash. Every task keeps its
+    own k smallest, so no task sorts all members."""
+    return members.orderBy(F.xxhash64(F.col("id"), F.lit(seed))).limit(k)
 
 
 def approx_mean_separation(
@@ -230,7 +224,8 @@ def approx_within_six_share(
     )
     big = pop.where(F.col("size") > 7)
     big_n = big.groupBy("cohort").agg(F.count(F.lit(1)).alias("_big_n"))
-    chosen = _sample_sources(big, sample, seed, keys=("cohort",))
+    codes = cohort_codes(cohort_lists(spark, tables_dir))
+    chosen = reduce(DataFrame.unionByName, [_sample_sources(big.where(F.col("cohort") == c), sample, seed) for c in codes])
     reached = _profile(g, chosen.select("id").distinct(), DEFAULT_MAX_HOPS).where(F.col("distance") >= 1)
     per_src = reached.groupBy("src").agg(F.count(F.lit(1)).alias("_within"))
     sampled = chosen.join(per_src, chosen["id"] == per_src["src"], "left").groupBy("cohort").agg(
