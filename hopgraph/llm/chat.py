@@ -37,12 +37,12 @@ def unescape_role(role: Column) -> Column:
 
 
 def format_conversations(turns: DataFrame) -> DataFrame:
-    """(conv_id, formatted, mask): one row per conversation of ``turns`` (conv_id, turn, role, text).
+    """(conv_id, formatted, parts): one row per conversation of ``turns`` (conv_id, turn, role, text).
 
     Turns go by number, then role, then text; null numbers come first. Null
     texts and roles count as empty, repeated rows stay, and further columns are
-    ignored. ``mask`` lists runs of code points (length, trained) that make up the formatted text;
-    trained runs are the texts of the assistant.
+    ignored. ``parts`` is the loss mask: the pieces (part, trained) that make up the formatted text,
+    in order. Trained pieces are the texts of the assistant.
     """
     row = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     grouped = turns.select("conv_id", row.alias("row")).groupBy("conv_id").agg(F.sort_array(F.collect_list("row")).alias("rows"))
@@ -57,11 +57,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 
     closing = F.array(F.struct(F.lit("</turn>").alias("part"), F.lit(False).alias("trained")))
     laid = grouped.select("conv_id", F.concat(F.flatten(F.transform("rows", parts)), closing).alias("parts"))
-    return laid.select(
-        "conv_id",
-        F.array_join("parts.part", "").alias("formatted"),
-        F.transform("parts", lambda p: F.struct(F.char_length(p["part"]).alias("length"), p["trained"].alias("trained"))).alias("mask"),
-    )
+    return laid.select("conv_id", F.array_join("parts.part", "").alias("formatted"), "parts")
 
 
 def read_turns(formatted: Column) -> Column:
@@ -79,14 +75,14 @@ def read_turns(formatted: Column) -> Column:
 
 def turn_digests(conversations: DataFrame) -> DataFrame:
     """What a formatted conversation holds, read back from it: the number of
-    turns, a digest of them, and size and digest of the trained text."""
-    turns = conversations.select("conv_id", "formatted", read_turns(F.col("formatted")).alias("turns"))
-    trained = F.array_join(F.transform(F.filter("turns", lambda t: t["role"] == TRAINED_ROLE), lambda t: t["text"]), "")
+    turns, a digest of them, and size and digest of the text under the loss mask."""
+    trained = F.array_join(F.transform(F.filter("parts", lambda p: p["trained"]), lambda p: unescape(p["part"])), "")
+    turns = conversations.select("conv_id", "formatted", read_turns(F.col("formatted")).alias("turns"), trained.alias("trained"))
     return turns.select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),
         F.sha2(F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), ""), 256).alias("turns_sha256"),
-        F.char_length(trained).cast("long").alias("loss_chars"),
-        F.sha2(trained, 256).alias("loss_sha256"),
+        F.char_length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
         F.char_length("formatted").cast("long").alias("formatted_chars"),
     )
