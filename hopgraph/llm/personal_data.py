@@ -10,7 +10,7 @@ back to the source.
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -181,12 +181,14 @@ def find_all(text: str) -> tuple[dict[str, list[tuple[int, int]]], dict[str, lis
     clear = reveal(text)
     if clear:
         for kind, spans in find_plain(clear.text).items():
+            known = plain[kind]
             for a, b in spans:
                 start, end = clear.source(a), clear.source(b - 1) + 1
                 k = bisect_right(clear.starts, b - 1) - 1
                 if clear.whole[k]:  # the span ends in a replaced stretch: all of it belongs to the span
                     end = clear.source(clear.starts[k + 1]) if k + 1 < len(clear.starts) else clear.source_end
-                if all(end <= x or y <= start for x, y in every[kind]):
+                k = bisect_left(known, (end,))  # plain spans before k start before this one ends
+                if (not k or known[k - 1][1] <= start) and (len(every[kind]) == len(known) or every[kind][-1][1] <= start):
                     every[kind].append((start, end))
             every[kind].sort()
     return plain, every
@@ -202,7 +204,8 @@ def personal_data(texts: Column) -> Column:
         out = []
         for text in values:
             plain, every = find_all(text or "")
-            out.append([{"kind": k, "start": a, "stop": b, "plain": int((a, b) in plain[k])} for k in KINDS for a, b in every[k]])
+            known = {k: set(spans) for k, spans in plain.items()}
+            out.append([{"kind": k, "start": a, "stop": b, "plain": int((a, b) in known[k])} for k in KINDS for a, b in every[k]])
         return pd.Series(out, dtype=object)
 
     return find(texts)
