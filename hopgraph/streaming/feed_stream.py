@@ -1,28 +1,26 @@
 """The credit feed as a stream.
 
-The feed is read with Structured Streaming's file source. Each micro-batch
-is cleaned with the same column rules as the batch jobs and written by
-``foreachBatch``:
-
-* bad rows (no name, credit or list, or an empty credit) go to a quarantine
-  table;
-* good rows are reduced to one row per feed_id (earliest receipt); a
-  feed_id an earlier batch accepted passes again only as an earlier copy
-  (a redelivery can arrive ahead of its original), and the kept film credits
-  are appended to the credits table;
-* the final credits are the earliest copy per feed_id, and the daily counts
-  are taken over them, leaving out reports received more than seven days
-  after they were noted.
-
-Every batch writes into its own ``batch=<id>`` folder with overwrite, so a
-batch replayed after a stop replaces its own output: together with the
-query's checkpoint this gives each feed_id exactly once across restarts.
-Final results are read back from those tables.
+The feed is read with Structured Streaming's file source, as two queries:
+
+* bad rows (no name, credit or list, or an empty credit) are appended to a
+  quarantine table;
+* good rows are reduced to the earliest receipt of each feed_id. Spark keeps
+  these in its state store, so a batch touches only the feed_ids it brings.
+  The film credits among them are appended to the credits table.
+
+A redelivery can arrive ahead of its original, so the credits table is a log:
+a feed_id may return in a later batch with its earlier receipt, and reading
+takes the earliest. Every batch writes into its own ``batch=<id>`` folder with
+overwrite, so a batch replayed after a stop replaces its own output.
+
+The state grows with the number of feed_ids. For long feeds, set
+``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB provider,
+which keeps it on disk.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -30,7 +28,7 @@ from hopgraph.operators import credits as C
 from hopgraph.operators import feed as FD
 from hopgraph.plans.feed_queries import _FEED_TITLES
 from hopgraph.sources.tables import CREDIT_FEED, cohort_lists, table_path
-from hopgraph.sources.workspace import path_exists, scratch_path
+from hopgraph.sources.workspace import scratch_path
 
 FEED_SCHEMA = StructType(
     [
@@ -55,43 +53,18 @@ GROUP BY 1, 2"""
 _OUT_COLS = ["feed_id", "cohort", "name", "credit", "year", "title", "noted_at", "received_at"]
 
 
-def _bad(df: DataFrame):
+def _bad() -> Column:
     return F.col("name").isNull() | F.col("credit").isNull() | F.col("list_name").isNull() | (F.col("credit") == "")
 
 
-def _batch_writer(spark: SparkSession, out_dir: str, cohorts: DataFrame):
+def _credit_writer(out_dir: str, cohorts: DataFrame):
     lookup = F.broadcast(cohorts.select("list_name", "cohort"))
-    credits_dir = f"{out_dir}/credits"
-
-    def accepted(batch_id: int) -> DataFrame | None:
-        """Earliest receipt of each feed_id accepted by earlier batches."""
-        if not path_exists(f"{out_dir}/accepted"):
-            return None
-        # The schema is given: a stop during the first write leaves no finished file to infer it from.
-        done = spark.read.schema("feed_id long, received_at timestamp, batch long").parquet(f"{out_dir}/accepted").where(F.col("batch") < batch_id)
-        return done.groupBy("feed_id").agg(F.min("received_at").alias("_seen"))
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        batch.where(_bad(batch)).withColumn("reason", FD.quarantine_reason()).write.mode("overwrite").parquet(
-            f"{out_dir}/quarantine/batch={batch_id}"
-        )
-        good = FD.first_deliveries(batch.where(~_bad(batch))).drop("deliveries")
-        earlier = accepted(batch_id)
-        if earlier is not None:
-            # New reports, or an earlier copy of one accepted before (a
-            # redelivery can arrive ahead of its original).
-            good = good.join(earlier, "feed_id", "left").where(
-                F.col("_seen").isNull() | (F.col("received_at") < F.col("_seen"))
-            ).drop("_seen")
-        good = good.persist()
-        good.select("feed_id", "received_at").write.mode("overwrite").parquet(f"{out_dir}/accepted/batch={batch_id}")
-        kept = C.clean_credit_rows(good.join(lookup, "list_name")).select(*_OUT_COLS)
-        kept.write.mode("overwrite").parquet(f"{credits_dir}/batch={batch_id}")
-        good.unpersist()
-        batch.unpersist()
-
-    return process
+
+    def write(reports: DataFrame, batch_id: int) -> None:
+        kept = C.clean_credit_rows(reports.join(lookup, "list_name")).select(*_OUT_COLS)
+        kept.write.mode("overwrite").parquet(f"{out_dir}/credits/batch={batch_id}")
+
+    return write
 
 
 def run_feed_stream(
@@ -110,14 +83,11 @@ def run_feed_stream(
     reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", file_pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(feed_dir)
-    query = (
-        stream.writeStream.foreachBatch(_batch_writer(spark, out_dir, cohorts))
-        .option("checkpointLocation", f"{out_dir}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    reports = reader.parquet(feed_dir)
+    bad = reports.where(_bad()).withColumn("reason", FD.quarantine_reason()).writeStream.format("parquet").option("path", f"{out_dir}/quarantine")
+    good = FD.first_deliveries(reports.where(~_bad())).writeStream.outputMode("update").foreachBatch(_credit_writer(out_dir, cohorts))
+    for name, writer in (("quarantine", bad), ("credits", good)):
+        writer.option("checkpointLocation", f"{out_dir}/_checkpoint/{name}").trigger(availableNow=True).start().awaitTermination()
 
 
 def cleaned_feed_credits(spark: SparkSession, out_dir: str) -> DataFrame:

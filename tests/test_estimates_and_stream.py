@@ -105,7 +105,7 @@ def test_feed_stream_restart_loses_and_repeats_nothing(spark, sf001, tmp_path):
 
 def test_feed_stream_restarts_after_a_stop_in_the_first_write(spark, sf0001, tmp_path):
     out = str(tmp_path / "stopped")
-    os.makedirs(f"{out}/accepted/batch=0/_temporary/0")
+    os.makedirs(f"{out}/credits/batch=0/_temporary/0")
     feed_stream.run_feed_stream(spark, sf0001, cohort_lists(spark, sf0001), out, file_pattern="credit_feed.parquet")
     want = feed_stream.feed_credit_stream(spark, sf0001)
     assert sorted(map(tuple, feed_stream.cleaned_feed_credits(spark, out).collect())) == sorted(map(tuple, want.collect()))
