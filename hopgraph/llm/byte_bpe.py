@@ -111,18 +111,24 @@ class Transducer:
         return known
 
     def step(self, state: dict, byte: int) -> tuple[dict, tuple[int, ...]]:
-        after = []
+        after, added, pairs = [], bytes((byte,)), self.pairs
         for last, part, pending in self.members[id(state)]:
-            part += bytes((byte,))
+            part += added
             if part in self.starts:
                 after.append((last, part, pending))
                 token = self.ranks.get(part)
-                if token is not None and self.fits(last, token):
-                    after.append((token, b"", (*pending, token)))
-        shared = 0
-        while all(len(x[2]) > shared and x[2][shared] == after[0][2][shared] for x in after):
-            shared += 1
-        state[byte] = found = self.state(tuple(sorted((last, part, pending[shared:]) for last, part, pending in after))), after[0][2][:shared]
+                if token is not None:
+                    known = pairs.get((last, token))
+                    if self.fits(last, token) if known is None else known:
+                        after.append((token, b"", (*pending, token)))
+        sure = after[0][2]
+        for _, _, pending in after:
+            while sure != pending[: len(sure)]:
+                sure = sure[:-1]
+        if sure:
+            after = [(last, part, pending[len(sure) :]) for last, part, pending in after]
+        # Hypotheses come in the order of those before them, so equal sets are equal tuples.
+        state[byte] = found = self.state(tuple(after)), sure
         return found
 
     def encode(self, piece: bytes) -> list[int]:
@@ -139,10 +145,13 @@ class Transducer:
     def end(self, state: dict, last_byte: bytes) -> tuple[int, ...]:
         """The tokens still to emit if the piece ends with ``last_byte``. Most
         pieces end in a state of their own, so none is kept for that."""
+        ranks, pairs = self.ranks, self.pairs
         for last, part, pending in self.members[id(state)]:
-            token = self.ranks.get(part + last_byte)
-            if token is not None and self.fits(last, token):
-                return (*pending, token)
+            token = ranks.get(part + last_byte)
+            if token is not None:
+                known = pairs.get((last, token))
+                if self.fits(last, token) if known is None else known:
+                    return (*pending, token)
         raise ValueError("a byte is missing from the vocabulary")
 
 
@@ -157,7 +166,7 @@ class Encoder(dict):
     def __missing__(self, piece: str) -> bytes:
         data = piece.encode("utf-8", "replace")
         whole = self.ranks.get(data)
-        ids = np.array([whole] if whole is not None else self.transducer.encode(data), "<u4").tobytes()
+        ids = whole.to_bytes(4, "little") if whole is not None else b"".join([i.to_bytes(4, "little") for i in self.transducer.encode(data)])
         if len(self) >= MAX_PIECES:
             self.clear()
         if len(piece) <= 64:
