@@ -10,19 +10,23 @@ from the emptiest sequences, and the last one is cut into powers of two.
 
 from __future__ import annotations
 
+import os
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from hopgraph.llm.byte_bpe import SPLIT_PATTERN, read_ranks
+from hopgraph.llm.byte_bpe import MAX_PIECES, split_text
 
 #: Documents in a group, on average.
 GROUP_DOCUMENTS = 4096
-_tokenizers: dict[str, tiktoken.Encoding] = {}
+#: Pieces that the tokenizer gets at once.
+BATCH_PIECES = 4096
+_encoders: dict[str, PieceEncoder] = {}
 
 Piece = tuple[int, int, int]  # document, first token, number of tokens
 
@@ -96,10 +100,38 @@ def pack_lengths(lengths: list[int], length: int) -> list[list[Piece]]:
     return full
 
 
-def tokenizer(path: str) -> tiktoken.Encoding:
-    if path not in _tokenizers:
-        _tokenizers[path] = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(path), special_tokens={})
-    return _tokenizers[path]
+class PieceEncoder:
+    """Encodes texts with the tokenizer, which gets each distinct piece once."""
+
+    def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True  # in a document, they are text
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, text: str) -> bytes:
+        """Little-endian unsigned 32-bit ids."""
+        if len(self.known) >= MAX_PIECES:
+            self.known.clear()
+        pieces = split_text(text)
+        new = [p for p in set(pieces) if p not in self.known]
+        for i in range(0, len(new), BATCH_PIECES):
+            part = new[i : i + BATCH_PIECES]
+            for piece, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
+                self.known[piece] = np.array(found.ids, "<u4").tobytes()
+        ids = b"".join(map(self.known.__getitem__, pieces))
+        for piece in new:
+            if len(piece) > 64:
+                del self.known[piece]
+        return ids
+
+
+def encoder(path: str) -> PieceEncoder:
+    """The encoder of a vocabulary, built once in each Python process. ``path`` is
+    its tokenizer file, or the rank file beside it."""
+    if path not in _encoders:
+        _encoders[path] = PieceEncoder(str(Path(path).with_suffix(".json")))
+    return _encoders[path]
 
 
 def pack_documents(
@@ -117,9 +149,9 @@ def pack_documents(
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long" + ", ids binary" * with_ids
 
     def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        encode = tokenizer(ranks_path).encode_to_numpy
+        encode = encoder(ranks_path).encode
         rows = rows.sort_values("doc_id", kind="stable")
-        ids = [np.append(encode(t, disallowed_special=()) if t else np.zeros(0, "<u4"), end_id).astype("<u4") for t in rows["text"]]
+        ids = [np.append(np.frombuffer(encode(t) if t else b"", "<u4"), end_id).astype("<u4") for t in rows["text"]]
         doc_ids, out = rows["doc_id"].tolist(), []
         for k, sequence in enumerate(pack_lengths([len(x) for x in ids], length)):
             at = 0

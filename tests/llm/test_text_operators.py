@@ -122,6 +122,15 @@ def test_packing_places_each_token_once(spark, documents, texts):
     assert packing.pack_documents(documents.limit(0), RANKS).count() == 0
 
 
+def test_packing_takes_long_runs_of_blanks(spark):
+    odd = "<|endoftext|> it's  odd"
+    rows = packing.pack_documents(spark.createDataFrame([(1, " " * 2_000_000), (2, odd)], "doc_id long, text string"), RANKS, length=1 << 16).collect()
+    ids = {d: b"".join(bytes(r.ids) for r in sorted(rows, key=lambda r: r.start) if r.doc_id == d) for d in (1, 2)}
+    blank = byte_bpe.read_ranks(RANKS)[b" "]
+    assert ids[1] == np.array([blank] * 2_000_000 + [0], "<u4").tobytes()
+    assert ids[2] == byte_bpe.encoder(RANKS).encode(odd) + bytes(4)
+
+
 def test_fingerprints_find_all_neighbours(spark):
     rng = random.Random(9)
     values = {rng.getrandbits(64) for _ in range(40)}
