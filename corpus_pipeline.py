@@ -14,9 +14,14 @@ from hopgraph.sources.workspace import scratch_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents in which no language is found: those without text or letters."""
-    found = language.identify(docs, language.learn_profiles(docs))
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
+    """Drops documents in which no language is found: those without text or letters,
+    and those that share no n-gram with any language learned from the labels."""
+    path = scratch_path(spark, "language-profiles")
+    language.learn_profiles(docs).write.parquet(path)
+    profiles = spark.read.parquet(path)
+    if profiles.isEmpty() and not docs.isEmpty():
+        raise ValueError("no language can be learned: no document has both a text with letters and a language")
+    return language.identify(docs, profiles).where("score > 0").select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from hopgraph.llm import byte_bpe, fingerprints, language, packing, personal_data, repeats, shingle_join
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -166,6 +167,16 @@ def test_languages_are_told_apart(spark):
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
 
+def test_texts_in_no_learned_language_are_dropped(spark):
+    rows = [(1, "der Hund und die Katze", "de"), (2, "the dog and the cat", "en"), (3, "我们今天去公园散步", None), (4, "that cat", None), (5, "12 !", None), (6, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    keep = lambda some: {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, some, "").collect()}
+    assert keep(docs) == {1, 2, 4}
+    assert keep(docs.limit(0)) == set()
+    with pytest.raises(ValueError, match="no language can be learned"):
+        keep(docs.where("lang is null"))
+
+
 def test_plain_personal_data_follows_the_patterns():
     rng = random.Random(4)
     for _ in range(20000):
