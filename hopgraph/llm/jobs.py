@@ -12,10 +12,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopgraph.llm import byte_bpe, chat, fingerprints, language, packing, pages, personal_data, repeats, shingle_join, vectors
+from hopgraph.llm import alignment, byte_bpe, chat, fingerprints, language, packing, pages, personal_data, quality, repeats, shingle_join, vectors
 from hopgraph.sources.workspace import scratch_path
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
 
 def ranks_path(tokenizer_dir: str | None = None) -> str:
@@ -110,3 +112,17 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page."""
     return pages.main_text(table(spark, tables_dir, "pages"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers match in every document."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    paths = (os.path.join(folder, name) for name in (BYTE_TOKENIZER_FILE, PIECE_MODEL_FILE))
+    return alignment.align_documents(table(spark, tables_dir, "documents"), *paths)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, learned from the labels of four fifths of them; the rest is held out for judging."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = table(spark, tables_dir, "labels").select("doc_id", "quality").where(~held_out)
+    return quality.score_documents(table(spark, tables_dir, "documents").select("doc_id", "text", held_out.alias("held_out")), labels)
