@@ -20,6 +20,7 @@ from hopgraph.operators import stats as S
 from hopgraph.plans.build import DEFAULT_MAX_HOPS, CreditGraph
 from hopgraph.sources.sinks import write_lines
 from hopgraph.sources.text import attach_record_numbers, read_records
+from hopgraph.sources.workspace import scratch_path
 
 LIST_DISTANCE = 6
 
@@ -124,15 +125,16 @@ def ingest_credit_lists(
     *,
     first_year: int = C.DEFAULT_FIRST_YEAR,
     last_year: int = C.DEFAULT_LAST_YEAR,
+    parts: bool = False,
 ) -> DataFrame:
     """Read both list files, clean them and write the kept credits.
 
     Writes ``<out_dir>/credits`` (record_no, cohort, name, credit, year,
     title; one row per kept credit field, repeats kept) and
     ``<out_dir>/quarantine`` (record_no, cohort, value of every record that
-    yields no credit field). Returns the written credits table.
+    yields no credit field). Returns the written credits table. ``parts`` is passed on to ``read_records``.
     """
-    records = attach_record_numbers(read_records(spark, inputs), record_keys)
+    records = attach_record_numbers(read_records(spark, inputs, parts=parts), record_keys)
     split = C.split_records(records).persist()
     split.where(F.size("credits") == 0).join(records, ["record_no", "cohort"]).select(
         "record_no", "cohort", "value"
@@ -156,18 +158,22 @@ def separation_report(
     state_dir: str | None = None,
     first_year: int = C.DEFAULT_FIRST_YEAR,
     last_year: int = C.DEFAULT_LAST_YEAR,
+    parts: bool = False,
 ) -> DataFrame:
     """The whole list job: files -> members -> distances -> report.
 
     Fails with ValueError when ``source`` holds no kept credit. Writes the
     report as one UTF-8 text file under ``report_path`` and returns its
-    lines. Passing the same ``state_dir`` again resumes the distance rounds
+    lines. ``parts`` is passed on to ``read_records``. Passing the same ``state_dir`` again resumes the distance rounds
     from the last finished round.
     """
-    records = read_records(spark, inputs)
+    records = read_records(spark, inputs, parts=parts)
     kept = C.kept_credits(records, first_year=first_year, last_year=last_year)
     g = CreditGraph(kept.select("name", "cohort", "title"))
     labelled = g.labelled(source, max_hops, state_dir)
     lines = report_lines(labelled, G.count_groups(g.memberships), cohorts, max_hops=max_hops)
+    path = scratch_path(spark, "report-lines")
+    lines.write.parquet(path)
+    lines = spark.read.parquet(path)
     write_lines(lines, report_path)
     return lines

@@ -15,7 +15,7 @@ from hopgraph.operators import credits as C
 from hopgraph.operators import stats as S
 from hopgraph.plans import report as R
 from hopgraph.plans.build import CreditGraph
-from hopgraph.sources.text import read_records
+from hopgraph.sources.text import read_records, write_records
 
 SOURCE = "Root, Sam (I)"
 
@@ -171,7 +171,7 @@ def test_gzip_and_split_sizes_give_same_records(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     whole = sorted((r["record_index"], r["value"]) for r in read_records(spark, {1: zipped}).collect())
-    assert len(many) == 5000
+    assert len(many) == 5001 and many[-1][1] == ""  # the file ends with a blank line
     assert many == whole
     assert [v for _, v in many][:2] == [
         "Person 00000\t\tFilm 0 (2012)  [x]\n\t\t\tFilm 0 (2013)",
@@ -179,21 +179,45 @@ def test_gzip_and_split_sizes_give_same_records(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("last", ["end", "end\n", "", "\n"])
-def test_newlines_in_a_row_are_paired_from_the_left(spark, tmp_path, last):
+@pytest.mark.parametrize("last", ["end", "end\n", "", "\n", "\n\n", " \n\n\n"])
+def test_records_equal_a_plain_split(spark, tmp_path, last):
     text = "\n\n".join([*("x" * (i % 5) + "\n" * (i % 4) for i in range(120)), last])
-    (tmp_path / "runs.list").write_text(text + "\n")
+    (tmp_path / "runs.list").write_text(text)
+    with gzip.open(tmp_path / "runs.list.gz", "wt") as out:
+        out.write(text)
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
     try:
-        for size in ("37", "64", "1000", old):
+        for size, name in (("37", "runs.list"), ("1000", "runs.list"), (old, "runs.list"), (old, "runs.list.gz")):
             spark.conf.set("spark.sql.files.maxPartitionBytes", size)
-            got = read_records(spark, {1: str(tmp_path / "runs.list")}).orderBy("record_index").collect()
+            got = read_records(spark, {1: str(tmp_path / name)}).orderBy("record_index").collect()
             assert [r["value"] for r in got] == text.split("\n\n")
             assert [r["record_index"] for r in got] == list(range(len(got)))
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
 
 
+@pytest.mark.parametrize("text", ["\n", "A", "A\n", "A\n\n", "A\n\n\n", "\n\n\n\n"])
+def test_short_files(spark, tmp_path, text):
+    (tmp_path / "a.list").write_text(text)
+    (tmp_path / "b.list").write_text("B\n")
+    got = read_records(spark, {1: [str(tmp_path / "a.list"), str(tmp_path / "b.list")]}).orderBy("record_index").collect()
+    assert [r["value"] for r in got] == [*text.split("\n\n"), "B\n"]
+
+
+@pytest.mark.parametrize("last", ["end", "é", "end\n", ""])
+@pytest.mark.parametrize("compression", ["none", "gzip"])
+def test_written_parts_are_read_back(spark, tmp_path, last, compression):
+    values = [*("x" * (i % 5) + "\n" * (i % 4) for i in range(60)), last]
+    rows = spark.createDataFrame(list(enumerate(values)), "n int, value string").repartition(5)
+    paths = write_records(rows, "n", str(tmp_path / "out"), compression=compression)
+    read = gzip.open if compression == "gzip" else open
+    files = [os.path.join(p, f) for p in paths for f in sorted(os.listdir(p)) if f.startswith("part-")]
+    text = b"".join(read(f, "rb").read() for f in files).decode()
+    assert text == "\n\n".join(values)
+    got = read_records(spark, {1: paths}, parts=True).orderBy("record_index").collect()
+    assert [r["value"] for r in got] == text.split("\n\n")
+
+
 def test_three_newlines_and_crlf(spark, tmp_path):
     p = tmp_path / "odd.list"
     p.write_bytes("A\tX (2012)\n\n\nB\tY (2012)\r\n\r\nC\tZ (2012)".encode())
