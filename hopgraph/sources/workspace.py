@@ -3,7 +3,7 @@
 Everything a job writes between stages goes under the folder the cluster names
 in ``spark.checkpoint.dir`` (a shared file system such as HDFS or an object
 store), so it survives the loss of any executor. Only when a session has no
-checkpoint folder at all (a local test session) does this module create one.
+checkpoint folder at all and runs locally does this module create one.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        # A session without a shared folder is a local one; give it a fresh folder.
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"{_CONF_KEY} must name a folder that all executors share")
         root = tempfile.mkdtemp(prefix="hopgraph-ckpt-")
         spark.conf.set(_CONF_KEY, root)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -32,7 +33,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the checkpoint folder (not yet created)."""
-    return f"{checkpoint_root(spark)}/hopgraph/{purpose}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/hopgraph/{purpose}-{uuid.uuid4().hex[:12]}"
+    _made.add(path)
+    return path
+
+
+_made: set[str] = set()
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Removes a folder that ``scratch_path`` named in this run, and no other."""
+    if path not in _made:
+        raise ValueError(f"{path} was not made in this run")
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+    _made.remove(path)
 
 
 def path_exists(path: str) -> bool:
