@@ -8,30 +8,31 @@ the key occurs in the whole corpus. The texts themselves are written once and ne
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopgraph.sources.workspace import scratch_path
+from hopgraph.sources.workspace import remove_scratch, scratch_path
 
 #: Text bytes in a block; a longer text is a block of its own.
 BLOCK_BYTES = 4 << 20
 #: Keys that one task of the census holds, on average.
 RANGE_KEYS = 2_000_000
+_ARROW_TYPES = {"long": pa.int64(), "int": pa.int32(), "string": pa.string(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64())}
 #: In a reply: the key also stands in a block before this one.
 LATER = 128
 
 
-def write_blocks(documents: DataFrame) -> DataFrame:
+def write_blocks(documents: DataFrame, path: str | None = None) -> DataFrame:
     """(block, doc_ids, sizes, data) of ``documents`` (doc_id, text), as a table
-    partitioned by block. Null texts count as empty."""
+    partitioned by block. Null texts count as empty. Give a new ``scratch_path`` to drop the table later."""
     spark = documents.sparkSession
+    path = path or scratch_path(spark, "text-blocks")
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, ids, texts, size = (TaskContext.get().partitionId() << 32), [], [], 0
@@ -53,12 +54,22 @@ def write_blocks(documents: DataFrame) -> DataFrame:
             yield block()
 
     rows = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(gather, "block long, doc_ids binary, sizes binary, data binary")
-    name = f"text_blocks_{uuid.uuid4().hex}"
+    name = _table_name(path)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows.write.bucketBy(parts, "block").option("path", scratch_path(spark, "text-blocks")).option("compression", "zstd").saveAsTable(name)
+    rows.write.bucketBy(parts, "block").option("path", path).option("compression", "zstd").saveAsTable(name)
     return spark.table(name)
 
 
+def _table_name(path: str) -> str:
+    return f"text_blocks_{path.rpartition('-')[2]}"
+
+
+def drop_blocks(spark: SparkSession, path: str) -> None:
+    """Removes the table that ``write_blocks`` made at ``path`` in this run, once nothing reads it any more."""
+    spark.sql(f"DROP TABLE {_table_name(path)}")
+    remove_scratch(spark, path)
+
+
 def text_bytes(blocks: DataFrame) -> int:
     """Bytes of text in all blocks, from their sizes alone."""
 
@@ -77,12 +88,13 @@ def texts_of(row: dict) -> tuple[np.ndarray, list[bytes]]:
 
 def each_block(blocks: DataFrame, work: Callable[[dict], Iterator[pd.DataFrame]], schema: str) -> DataFrame:
     """Rows that ``work`` makes of each block, held one at a time."""
+    kinds = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in (column.split(" ") for column in schema.split(", "))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 for out in work(batch.slice(i, 1).to_pylist()[0]):
-                    yield pa.RecordBatch.from_pandas(out, preserve_index=False)
+                    yield pa.RecordBatch.from_pandas(out, kinds, preserve_index=False)
 
     return blocks.mapInArrow(run, schema)
 

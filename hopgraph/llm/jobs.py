@@ -76,7 +76,7 @@ def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
 
 def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the passages of 400 bytes or more that occur elsewhere."""
-    return repeats.remove_repeats(table(spark, tables_dir, "documents"), with_text=False)
+    return repeats.remove_repeats(table(spark, tables_dir, "documents"))
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

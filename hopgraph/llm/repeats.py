@@ -2,10 +2,11 @@
 
 A passage of ``length`` bytes is repeated if two suffixes of the corpus begin
 with it. Sorting all suffixes would cost far more room than the corpus has. So a
-difference cover picks a few positions out of every 307 such that any two
+difference cover picks a few positions out of every few hundred such that any two
 suffixes meet in picked positions after the same number of bytes. First only
-the picked suffixes are ranked, by their next bytes. Suffixes that no repeated one of them
-follows closely are unique. Those left are sorted range by range, each range in one task.
+the picked suffixes are counted, by their next bytes. Suffixes that no repeated one of them
+follows closely are unique. Those left are counted by their first ``length`` bytes, range by range, each range in
+one task. Only equal beginnings matter here, not the order of suffixes, so both counts go by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -24,27 +25,38 @@ from hopgraph.llm.text_arrays import groups_by_size, prefix_hash, substring_hash
 from hopgraph.sources.workspace import scratch_path
 
 LENGTH = 400
-_PRIME = 17
-PERIOD = _PRIME * _PRIME + _PRIME + 1
+#: Bytes that two picked suffixes share at least, if they follow two copies of a passage.
+LEAST_SHARED = 60
 
 
-@lru_cache(1)
-def difference_cover() -> np.ndarray:
-    """Residues modulo ``PERIOD`` whose differences are all residues.
+def cover_period(length: int) -> int:
+    """The longest period p * p + p + 1, for a prime p, of a cover that suits passages of ``length`` bytes."""
+    periods = [p * p + p + 1 for p in (3, 5, 7, 11, 13, 17, 19, 23, 29, 31)]
+    found = max((n for n in periods if n + LEAST_SHARED - 1 <= length), default=None)
+    if found is None:
+        raise ValueError(f"length must be at least {periods[0] + LEAST_SHARED - 1}")
+    return found
 
-    The powers of a generator of the field with 17**3 elements that lie in one
-    plane: a perfect difference set of 18 residues.
+
+@lru_cache(4)
+def difference_cover(period: int) -> np.ndarray:
+    """Residues modulo ``period`` whose differences are all residues.
+
+    The powers of a generator of the field with p**3 elements that lie in one
+    plane: a perfect difference set of p + 1 residues.
     """
-    for b in range(_PRIME):
-        for c in range(1, _PRIME):
-            power, found = (1, 0, 0), []
-            for i in range(PERIOD):
-                if power[2] == 0:
-                    found.append(i)
-                low, mid, high = power
-                power = ((c * high) % _PRIME, (low + b * high) % _PRIME, (mid + high) % _PRIME)  # x**3 = x**2 + bx + c
-            if len({(x - y) % PERIOD for x in found for y in found}) == PERIOD and len(found) == _PRIME + 1:
-                return np.array(found)
+    p = int(period**0.5)
+    for a in range(1, p):
+        for b in range(p):
+            for c in range(1, p):
+                power, found = (1, 0, 0), []
+                for i in range(period):
+                    if power[2] == 0:
+                        found.append(i)
+                    low, mid, high = power
+                    power = ((c * high) % p, (low + b * high) % p, (mid + a * high) % p)  # x**3 = ax**2 + bx + c
+                if len(found) == p + 1 and len({(x - y) % period for x in found for y in found}) == period:
+                    return np.array(found)
     raise AssertionError("no generator found")
 
 
@@ -52,8 +64,8 @@ class Texts:
     """A block's texts with the hashes of their substrings, a few megabytes at a time."""
 
     def __init__(self, texts: list[bytes], length: int):
-        self.texts, self.length = texts, length
-        self.short = length - PERIOD + 1  # what a picked suffix shares at least with its like
+        self.texts, self.length, self.period = texts, length, cover_period(length)
+        self.short = length - self.period + 1  # what a picked suffix shares at least with its like
 
     def groups(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         for part in groups_by_size([len(t) for t in self.texts]):
@@ -63,10 +75,10 @@ class Texts:
 
     def picked(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Picked positions from which a short run fits into the text, and each one's text."""
-        cover, out, owner = difference_cover(), [], []
+        cover, out, owner = difference_cover(self.period), [], []
         for k, (a, b) in enumerate(zip(starts[:-1], starts[1:], strict=True)):
             if b - a >= self.length:
-                at = (np.arange(0, b - a, PERIOD)[:, None] + cover).ravel()
+                at = (np.arange(0, b - a, self.period)[:, None] + cover).ravel()
                 at = at[at + self.short <= b - a]
                 out.append(a + at)
                 owner.append(np.full(len(at), k))
@@ -86,8 +98,8 @@ class Texts:
             hit = hit & ~skipped[part][owner]
             at, owner = at[hit], owner[hit]
             change = np.zeros(starts[-1] + 1, np.int32)
-            np.add.at(change, np.maximum(at - PERIOD + 1, starts[owner]), 1)
-            np.add.at(change, np.maximum(np.minimum(at, starts[owner + 1] - self.length) + 1, np.maximum(at - PERIOD + 1, starts[owner])), -1)
+            np.add.at(change, np.maximum(at - self.period + 1, starts[owner]), 1)
+            np.add.at(change, np.maximum(np.minimum(at, starts[owner + 1] - self.length) + 1, np.maximum(at - self.period + 1, starts[owner])), -1)
             where = np.flatnonzero(np.cumsum(change[:-1]) > 0)
             yield part, starts, where, substring_hashes(sums, where, where + self.length)
 
@@ -106,13 +118,12 @@ def remove_repeats(documents: DataFrame, *, length: int = LENGTH, with_text: boo
     """One row per document of ``documents`` (doc_id, text): doc_id, n_bytes, n_removed,
     n_spans, kept_sha256, and the text that is left if asked for.
 
-    Every byte goes that is covered by a string of ``length`` bytes (400 or
+    Every byte goes that is covered by a string of ``length`` bytes (72 or
     more) that also starts anywhere else, in the same document or another; so no copy of a
     repeated passage stays. Texts are compared as UTF-8, null as empty, and further
     columns are ignored. Kept text leaves out bytes of characters that were cut through.
     """
-    if length < PERIOD + 16:
-        raise ValueError(f"length must be at least {PERIOD + 16}")
+    picked_share = len(difference_cover(cover_period(length))) / cover_period(length)
     blocks = write_blocks(documents)
     total = text_bytes(blocks)
 
@@ -129,7 +140,7 @@ def remove_repeats(documents: DataFrame, *, length: int = LENGTH, with_text: boo
         F.collect_list("place").alias("copies"), F.collect_list(F.when(at != F.col("first"), F.col("place"))).alias("later")
     )
 
-    picked = census(blocks, lambda row: _counted(Texts(texts_of(row)[1], length).picked_keys()), total * (_PRIME + 1) // PERIOD, 6, "picked")
+    picked = census(blocks, lambda row: _counted(Texts(texts_of(row)[1], length).picked_keys()), int(total * picked_share), 6, "picked")
     path = scratch_path(blocks.sparkSession, "picked")
     picked.join(copies, "block", "left").write.parquet(path)
     picked = blocks.sparkSession.read.parquet(path)

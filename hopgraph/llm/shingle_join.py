@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopgraph.llm.corpus_blocks import LATER, census, codes_of, each_block, text_bytes, texts_of, write_blocks
+from hopgraph.llm.corpus_blocks import LATER, census, codes_of, drop_blocks, each_block, text_bytes, texts_of, write_blocks
 from hopgraph.llm.linking import block_pairs, components_of, whole_tasks
 from hopgraph.llm.text_arrays import groups_by_size, mix, word_hashes
 from hopgraph.sources.workspace import scratch_path
@@ -133,7 +133,8 @@ def link_documents(documents: DataFrame, *, percent: int = PERCENT) -> DataFrame
     no links. Letters A-Z count as a-z, and further columns are ignored.
     """
     spark = documents.sparkSession
-    blocks = write_blocks(documents)
+    blocks_path = scratch_path(spark, "text-blocks")
+    blocks = write_blocks(documents, blocks_path)
     shared = census(blocks, _distinct, text_bytes(blocks) // 6, 5, "shared")
 
     def sets(row: dict) -> Iterator[pd.DataFrame]:
@@ -150,6 +151,7 @@ def link_documents(documents: DataFrame, *, percent: int = PERCENT) -> DataFrame
     path = scratch_path(spark, "shingle-sets")
     each_block(blocks.join(shared.hint("merge"), "block", "left"), sets, "doc_id long, n_shingles long, same binary, shingles binary, rare array<long>").write.parquet(path)
     found = spark.read.parquet(path)
+    drop_blocks(spark, blocks_path)
 
     # Equal sets are compared once, as the node with their smallest id.
     nodes = found.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("node"))

@@ -72,28 +72,31 @@ def test_large_neighbourhoods_are_compared_across_blocks(documents, monkeypatch)
     assert sorted(shingle_join.link_documents(documents).collect()) == whole
 
 
-def test_repeated_passages_match_all_windows(documents, texts):
+@pytest.mark.parametrize("length", [400, 250, 90])
+def test_repeated_passages_match_all_windows(documents, texts, length):
     raw = {i: (t or "").encode() for i, t in texts.items()}
-    seen = Counter(t[a : a + 400] for t in raw.values() for a in range(len(t) - 399))
-    got = {r.doc_id: r for r in repeats.remove_repeats(documents).collect()}
+    seen = Counter(t[a : a + length] for t in raw.values() for a in range(len(t) - length + 1))
+    got = {r.doc_id: r for r in repeats.remove_repeats(documents, length=length).collect()}
     assert set(got) == set(raw)
     for i, t in raw.items():
         gone = bytearray(len(t))
-        for a in range(len(t) - 399):
-            if seen[t[a : a + 400]] > 1:
-                gone[a : a + 400] = b"\1" * 400
+        for a in range(len(t) - length + 1):
+            if seen[t[a : a + length]] > 1:
+                gone[a : a + length] = b"\1" * length
         kept = bytes(x for x, g in zip(t, gone, strict=True) if not g)
         spans = len(re.findall(b"\1+", bytes(gone)))
         r = got[i]
         assert (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) == (len(t), sum(gone), spans, hashlib.sha256(kept).hexdigest())
         assert r.text == kept.decode("utf-8", "ignore")
     assert sum(r.n_removed > 0 for r in got.values()) > 8
-    assert repeats.remove_repeats(documents.limit(0)).count() == 0
+    assert repeats.remove_repeats(documents.limit(0), length=length).count() == 0
 
 
-def test_difference_cover_has_every_difference():
-    cover = repeats.difference_cover()
-    assert {int(x - y) % repeats.PERIOD for x in cover for y in cover} == set(range(repeats.PERIOD))
+@pytest.mark.parametrize("length", [400, 250, 90, 72, 1000])
+def test_difference_cover_has_every_difference(length):
+    period = repeats.cover_period(length)
+    cover = repeats.difference_cover(period)
+    assert {int(x - y) % period for x in cover for y in cover} == set(range(period))
 
 
 def test_byte_bpe_equals_merging_by_rank():
