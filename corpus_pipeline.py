@@ -6,12 +6,15 @@ again. ``run`` applies them in order and returns the packed sequences.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopgraph.llm import jobs, language, packing, personal_data, repeats, shingle_join
 from hopgraph.sources.workspace import scratch_path
 
+#: About 45 words. Shorter repeats are often set phrases.
+PASSAGE_BYTES = 250
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents in which no language is found: those without text or letters,
@@ -21,7 +24,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     profiles = spark.read.parquet(path)
     if profiles.isEmpty() and not docs.isEmpty():
         raise ValueError("no language can be learned: no document has both a text with letters and a language")
-    return language.identify(docs, profiles).where("score > 0").select(*docs.columns)
+    # Kept as one column, the document's own columns can't clash with what is found.
+    rows = docs.select(F.struct("*").alias("document"), "text")
+    return language.identify(rows, profiles).where("score > 0").select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,14 +36,15 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts passages of 400 bytes or more that occur elsewhere; documents of which nothing is left go."""
-    left = repeats.remove_repeats(docs).where("n_removed = 0 or n_removed < n_bytes").select("doc_id", F.col("text").alias("_left"))
-    return _with_text(docs.join(left, "doc_id"), docs.columns, "_left")
+    """Cuts passages of ``PASSAGE_BYTES`` or more that occur elsewhere; documents of which nothing is left go."""
+    left = repeats.remove_repeats(docs, length=PASSAGE_BYTES).where("n_removed = 0 or n_removed < n_bytes").select("doc_id", F.col("text").alias("left"))
+    rows = docs.select("doc_id", F.struct("*").alias("document")).join(left, "doc_id")
+    return _with_text(rows, docs, "document.", F.col("left"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Puts the kind of each piece of personal data in its place."""
-    return _with_text(personal_data.mask_personal_data(docs), docs.columns, "text")
+    return _with_text(personal_data.mask_personal_data(docs), docs, "", F.col("text"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,10 +52,10 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return packing.pack_documents(docs, jobs.ranks_path())
 
 
-def _with_text(docs: DataFrame, columns: list[str], text: str) -> DataFrame:
-    """``columns`` of ``docs`` with the text taken from ``text`` and n_chars brought up to date."""
-    new = {"text": F.col(text), "n_chars": F.char_length(text).cast(dict(docs.dtypes)["n_chars"])}
-    return docs.select(*[new[c].alias(c) if c in new else F.col(c) for c in columns])
+def _with_text(rows: DataFrame, docs: DataFrame, inside: str, text: Column) -> DataFrame:
+    """The columns of ``docs``, found ``inside`` a column of ``rows``, with a new text and n_chars, where there is one, brought up to date."""
+    new = {"text": lambda kind: text, "n_chars": lambda kind: F.char_length(text).cast(kind)}
+    return rows.select(*[(new[c](kind) if c in new else F.col(f"{inside}`{c}`")).alias(c) for c, kind in docs.dtypes])
 
 
 STAGES = [
