@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -26,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from hopgraph.llm.text_arrays import BETWEEN_WORDS, words_of
 from hopgraph.sources.workspace import scratch_path
 
 #: Characters in a range of a long text. Shorter texts are one range.
@@ -37,8 +37,6 @@ JOINED = 16
 #: Words that a tokenizer gets at once.
 BATCH_WORDS = 2048
 
-_BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
-_OTHER_SPACE = re.compile(r"(?<!\S) | (?!\S)")
 _aligners: dict[tuple[str, str], Aligner] = {}
 
 
@@ -75,11 +73,6 @@ class Words(NamedTuple):
     same: np.ndarray
 
 
-def words_of(text: str) -> list[str]:
-    """The text cut at single spaces between words; other white space stays in them."""
-    return _BETWEEN_WORDS.split(text) if _OTHER_SPACE.search(text) else text.split(" ")
-
-
 def counted(pairs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct pairs, sorted, and the sums of their counts."""
     distinct, place = np.unique(pairs, return_inverse=True)
@@ -215,11 +208,11 @@ class Aligner:
 
     def fragment(self, text: str) -> Fragment:
         """``text`` is a range of a text that has a space put before it."""
-        first = _BETWEEN_WORDS.search(text)
+        first = BETWEEN_WORDS.search(text)
         if first is None:
             return Fragment(text, None, "")
         start, last = first.start(), text.rfind(" ")
-        while not _BETWEEN_WORDS.match(text, last):
+        while not BETWEEN_WORDS.match(text, last):
             last = text.rfind(" ", 0, last)
         closed = self.align(text[start:last]) if last > start else Groups(b"", 0, 0, 0, np.zeros(0, np.int64), np.zeros(0, np.int64), True)
         return Fragment(text[:start], closed, text[last:])

@@ -16,17 +16,24 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hopgraph.llm.byte_bpe import MAX_PIECES, split_text
+from hopgraph.llm.byte_bpe import SPLIT_PATTERN, read_ranks
+from hopgraph.llm.text_arrays import groups_by_size, words_of
 
-#: Documents in a group, on average.
+#: Documents and bytes of text in a group, on average, at most.
 GROUP_DOCUMENTS = 4096
-#: Pieces that the tokenizer gets at once.
-BATCH_PIECES = 4096
-_encoders: dict[str, PieceEncoder] = {}
+GROUP_BYTES = 16 << 20
+#: Words that the tokenizer gets at once, and that a process remembers.
+BATCH_WORDS = 2048
+MAX_WORDS = 500_000
+LONG_WORD = 64
+#: What stands for a space in a byte-level vocabulary.
+SPACE = "Ġ"
+_encoders: dict[str, WordEncoder] = {}
 
 Piece = tuple[int, int, int]  # document, first token, number of tokens
 
@@ -100,37 +107,61 @@ def pack_lengths(lengths: list[int], length: int) -> list[list[Piece]]:
     return full
 
 
-class PieceEncoder:
-    """Encodes texts with the tokenizer, which gets each distinct piece once."""
+class WordEncoder:
+    """Encodes each distinct word once.
+
+    No token goes on after a word into the space behind it, so the ids of a text are those of its words, each with the space before it.
+    Ordinary words are merged by the ranks of the vocabulary, which is several times faster than its
+    tokenizer and gives the same ids. The tokenizer takes all others: long ones, and those with white space in them.
+    """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
-        self.tokenizer = Tokenizer.from_file(path)
+        self.merges = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(path), special_tokens={})
+        self.tokenizer = Tokenizer.from_file(str(Path(path).with_suffix(".json")))
         self.tokenizer.encode_special_tokens = True  # in a document, they are text
+        names = self.tokenizer.get_vocab()
+        self.opens = np.zeros(max(names.values()) + 1, bool)
+        self.opens[[i for token, i in names.items() if token[0] == SPACE]] = True
         self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        """Little-endian unsigned 32-bit ids."""
-        if len(self.known) >= MAX_PIECES:
-            self.known.clear()
-        pieces = split_text(text)
-        new = [p for p in set(pieces) if p not in self.known]
-        for i in range(0, len(new), BATCH_PIECES):
-            part = new[i : i + BATCH_PIECES]
-            for piece, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                self.known[piece] = np.array(found.ids, "<u4").tobytes()
-        ids = b"".join(map(self.known.__getitem__, pieces))
-        for piece in new:
-            if len(piece) > 64:
-                del self.known[piece]
-        return ids
-
-
-def encoder(path: str) -> PieceEncoder:
+    def ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(found.ids, "<u4") for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(self, words: set[str]) -> None:
+        """Encodes new words. Ordinary ones go in one running text, and the spaces in it tell them apart."""
+        others = [w for w in words if len(w) > LONG_WORD or w.split() != [w]]
+        plain = list(words.difference(others))
+        if plain:
+            ids = self.merges.encode_to_numpy(" " + " ".join(plain)).astype("<u4")
+            first, raw = 4 * np.flatnonzero(self.opens[ids]), ids.tobytes()
+            ends = [*first[1:].tolist(), len(raw)]
+            self.known.update(zip(plain, [raw[start:end] for start, end in zip(first.tolist(), ends, strict=True)], strict=True))
+        for i in range(0, len(others), BATCH_WORDS):
+            part = others[i : i + BATCH_WORDS]
+            self.known.update(zip(part, (ids.tobytes() for ids in self.ids([" " + w for w in part])), strict=True))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Little-endian unsigned 32-bit ids of each text."""
+        out = []
+        for part in groups_by_size([len(t) for t in texts]):
+            if len(self.known) >= MAX_WORDS:
+                self.known.clear()
+            words = [words_of(t) for t in texts[part]]
+            starts = self.ids([w.pop(0) for w in words])
+            new = set().union(*words).difference(self.known)
+            self.learn(new)
+            out += [start.tobytes() + b"".join(map(self.known.__getitem__, w)) for start, w in zip(starts, words, strict=True)]
+            for word in [w for w in new if len(w) > LONG_WORD]:
+                del self.known[word]
+        return out
+
+
+def encoder(path: str) -> WordEncoder:
     """The encoder of a vocabulary, built once in each Python process. ``path`` is
-    its tokenizer file, or the rank file beside it."""
+    its rank file, beside which the tokenizer file of the same name lies."""
     if path not in _encoders:
-        _encoders[path] = PieceEncoder(str(Path(path).with_suffix(".json")))
+        _encoders[path] = WordEncoder(path)
     return _encoders[path]
 
 
@@ -145,13 +176,14 @@ def pack_documents(
     empty text is one token, ``end_id``, which ends every document. Repeated rows are packed each by itself.
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text")
-    groups = max(1, -(-documents.count() // GROUP_DOCUMENTS))
+    n, size = documents.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    groups = max(1, -(-n // GROUP_DOCUMENTS), -(-size // GROUP_BYTES))
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long" + ", ids binary" * with_ids
 
     def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        encode = encoder(ranks_path).encode
         rows = rows.sort_values("doc_id", kind="stable")
-        ids = [np.append(np.frombuffer(encode(t) if t else b"", "<u4"), end_id).astype("<u4") for t in rows["text"]]
+        end = np.array([end_id], "<u4").tobytes()
+        ids = [np.frombuffer(raw + end, "<u4") for raw in encoder(ranks_path).encode([t or "" for t in rows["text"]])]
         doc_ids, out = rows["doc_id"].tolist(), []
         for k, sequence in enumerate(pack_lengths([len(x) for x in ids], length)):
             at = 0

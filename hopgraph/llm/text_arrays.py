@@ -6,6 +6,7 @@ on every machine gets the same value for the same string.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -13,6 +14,10 @@ import numpy as np
 #: Texts are hashed in groups of about this many bytes; a longer text stands alone.
 GROUP_BYTES = 1 << 21
 
+#: Single spaces between words. Tokenizers end a token there, whatever stands around.
+BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
+_OTHER_SPACE = re.compile(r"(?<!\S) | (?!\S)")
+
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _UNBASE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -79,3 +84,8 @@ def word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     hashes = substring_hashes(prefix_hash(data), starts, ends)
     text_starts = np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts])])
     return hashes, np.searchsorted(starts, text_starts)
+
+
+def words_of(text: str) -> list[str]:
+    """The text cut at single spaces between words; other white space stays in them."""
+    return BETWEEN_WORDS.split(text) if _OTHER_SPACE.search(text) else text.split(" ")

@@ -126,6 +126,14 @@ def test_packing_places_each_token_once(spark, documents, texts):
     assert packing.pack_documents(documents.limit(0), RANKS).count() == 0
 
 
+def test_packing_ids_are_the_tokenizers():
+    rng, own = random.Random(8), packing.encoder(RANKS)
+    texts = ["", " ", "  a", "a  b \n c   d ", "a\n b", "<|endoftext|> it's IT'S", "\u3000a b\u2003 c", "é" * 3000, prose(rng, 3000), "x" * 90 + " " + "1" * 70]
+    texts += ["".join(rng.choices(" \n\t\u00a0\x1cab1_.,'sÄ東🙂", k=60)) for _ in range(3000)]
+    for text, raw in zip(texts, own.encode(texts), strict=True):
+        assert np.frombuffer(raw, "<u4").tolist() == own.tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_packing_takes_long_runs_of_blanks(spark):
     odd = "<|endoftext|> it's  odd"
     rows = packing.pack_documents(spark.createDataFrame([(1, " " * 2_000_000), (2, odd)], "doc_id long, text string"), RANKS, length=1 << 16).collect()
