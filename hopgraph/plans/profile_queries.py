@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from hopgraph.operators import graph as G
 from hopgraph.operators import traversal as T
+from hopgraph.operators.centrality import SOURCES, mean_distances
 from hopgraph.operators.components import connected_components
 from hopgraph.operators.stats import cohort_codes
-from hopgraph.plans.build import DEFAULT_MAX_HOPS, list_graph
+from hopgraph.plans.build import DEFAULT_MAX_HOPS, DEFAULT_SOURCE, list_graph
 from hopgraph.plans.distance_queries import DIST_CTE
 from hopgraph.plans.graph_queries import GRAPH_CTE
 from hopgraph.sources.tables import cohort_lists, separation_requests
@@ -245,3 +246,13 @@ def approx_within_six_share(
         F.col("cohort").cast("int").alias("cohort"),
         (within / ((n_small + n_big) * F.lit(p - 1))).alias("share"),
     )
+
+
+def member_mean_distance(
+    spark: SparkSession, tables_dir: str, source: str = DEFAULT_SOURCE, sources: int = SOURCES
+) -> DataFrame:
+    """(id, name, mean_distance): the estimated mean distance from each member connected
+    to the source, itself included, to all others of these. Shows who is more central than the source."""
+    g = list_graph(spark, tables_dir)
+    found = mean_distances(g.memberships, g.search(source, None), sources=sources)
+    return found.join(g.ids, "id").select("id", "name", "mean_distance")
