@@ -28,21 +28,33 @@ SHARED = 3
 BLOCK = 1024
 
 
-def spread_out(sample: list[list[float]]) -> list[list[float]]:
-    """Up to ``PIVOTS`` vectors of which no two point nearly the same way. Pivots
-    inside one dense group would order its members by chance."""
-    chosen: list[list[float]] = []
-    units = np.zeros((0, 0))
-    for v in sample:
-        x = np.asarray(v, float)
-        x = x / np.abs(x).max()
-        x /= np.linalg.norm(x)
-        if not chosen:
-            chosen, units = [v], x[None]
-        elif len(chosen) < PIVOTS and len(x) == units.shape[1] and (units @ x).max() < 0.6:
-            chosen.append(v)
-            units = np.vstack([units, x])
-    return chosen
+def unit(vectors: list | pd.Series) -> np.ndarray:
+    """Vectors of one size as rows of length one."""
+    x = np.stack([np.asarray(v, np.float64) for v in vectors])
+    x /= np.abs(x).max(axis=1, keepdims=True)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
+def around(centre: np.ndarray, units: np.ndarray) -> np.ndarray:
+    """Directions from ``centre``. Real embeddings often share a direction, which would hide what tells them apart.
+    Vectors of another size than the centre's keep their own directions."""
+    x = units - (centre if len(centre) == units.shape[1] else 0)
+    return x / np.linalg.norm(x, axis=1, keepdims=True).clip(1e-12)
+
+
+def spread_out(sample: list[list[float]]) -> tuple[list[list[float]], np.ndarray]:
+    """Up to ``PIVOTS`` vectors of which no two lie in nearly the same direction from the sample's centre, and
+    the centre. Pivots inside one dense group would order its members by chance."""
+    alike = [v for v in sample if len(v) == len(sample[0])]
+    if not alike:
+        return [], np.zeros(0)
+    units = unit(alike)
+    centre = units.mean(axis=0) if len(units) > 1 else np.zeros(units.shape[1])
+    seen, chosen = around(centre, units), [0]
+    for i in range(1, len(seen)):
+        if len(chosen) < PIVOTS and (seen[chosen] @ seen[i]).max() < 0.6:
+            chosen.append(i)
+    return [alike[i] for i in chosen], centre
 
 
 def _lowest_shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -74,25 +86,22 @@ def link_vectors(embeddings: DataFrame, *, threshold: float = 0.95) -> DataFrame
     path = scratch_path(spark, "vectors")
     distinct.write.parquet(path)
     distinct = spark.read.parquet(path)
-    pivots = spread_out([r.v for r in distinct.orderBy(F.xxhash64("node", F.lit(3))).limit(SAMPLE).select("v").collect()])
+    pivots, centre = spread_out([r.v for r in distinct.orderBy(F.xxhash64("node", F.lit(3))).limit(SAMPLE).select("v").collect()])
 
     kind = dict(distinct.dtypes)["v"]
 
-    def unit(vectors: pd.Series) -> np.ndarray:
-        x = np.stack(vectors.to_numpy()).astype(np.float64)
-        x /= np.abs(x).max(axis=1, keepdims=True)
-        return x / np.linalg.norm(x, axis=1, keepdims=True)
+    # Seen from their centre, close vectors lie wider apart, so it takes more pivots to bring them together.
+    nearest = NEAREST if centre @ centre < 0.4 else NEAREST + 2
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for size, own in batch.groupby(batch["v"].map(len)):
-                p = np.stack([np.resize(v, size) for v in pivots])
-                p = p / np.linalg.norm(p, axis=1, keepdims=True).clip(1e-300)
-                near = np.sort(np.argsort(-(unit(own["v"]) @ p.T), axis=1, kind="stable")[:, :NEAREST], axis=1)
+                p = around(centre, unit([np.resize(v, size) for v in pivots]) if size == len(centre) else np.stack([np.resize(v, size) for v in pivots]))
+                near = np.sort(np.argsort(-(around(centre, unit(own["v"])) @ p.T), axis=1, kind="stable")[:, :nearest], axis=1)
                 yield pd.DataFrame({"node": own["node"], "copies": own["copies"], "v": own["v"], "near": list(near.astype(np.int32))})
 
     described = distinct.select("node", "copies", "v").mapInPandas(describe, f"node long, copies long, v {kind}, near array<int>")
-    n = min(NEAREST, max(1, len(pivots)))
+    n = min(nearest, max(1, len(pivots)))
     shared = min(SHARED, n)
     triples = F.array(*[F.array(F.size("v"), *[F.get("near", F.lit(i)) for i in chosen]) for chosen in combinations(range(n), shared)])
     listed = described.select("node", "copies", "v", "near", F.explode(triples).alias("list"))
