@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from hopgraph.llm import jobs, language, packing, personal_data, repeats, shingle_join
 from hopgraph.sources.workspace import scratch_path
 
-#: About 45 words. Shorter repeats are often set phrases.
-PASSAGE_BYTES = 250
+#: About 50 words. Shorter repeats are often set phrases.
+PASSAGE_BYTES = 285
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,7 +18,9 @@ from hopgraph.operators import graph as G
 from hopgraph.operators import traversal as T
 from hopgraph.operators.centrality import SOURCES, mean_distances
 from hopgraph.operators.components import connected_components
+from hopgraph.operators.density import cores, triangles
 from hopgraph.operators.stats import cohort_codes
+from hopgraph.operators.weighted import cheapest_costs
 from hopgraph.plans.build import DEFAULT_MAX_HOPS, DEFAULT_SOURCE, list_graph
 from hopgraph.plans.distance_queries import DIST_CTE
 from hopgraph.plans.graph_queries import GRAPH_CTE
@@ -256,3 +258,22 @@ def member_mean_distance(
     g = list_graph(spark, tables_dir)
     found = mean_distances(g.memberships, g.search(source, None), sources=sources)
     return found.join(g.ids, "id").select("id", "name", "mean_distance")
+
+
+def member_triangles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(id, triangles, clustering): how many of each member's co-members know each other, to tell members of one circle from those who join several."""
+    return triangles(list_graph(spark, tables_dir).edges)
+
+
+def member_cores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(id, core): how deep each member sits in the graph's dense core."""
+    return cores(list_graph(spark, tables_dir).edges)
+
+
+def weighted_separation(spark: SparkSession, tables_dir: str, source: str = DEFAULT_SOURCE) -> DataFrame:
+    """(id, name, cost): how closely each linked member is tied to the source, when sharing a
+    small cast counts as closer than sharing a crowd. Null where no chain exists."""
+    g = list_graph(spark, tables_dir)
+    sid = g.source_id(source)
+    costs = cheapest_costs(g.memberships, sid)
+    return g.population.join(costs, "id", "left").join(g.ids, "id").select("id", "name", "cost")

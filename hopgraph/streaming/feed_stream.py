@@ -8,9 +8,8 @@ The feed is read with Structured Streaming's file source, as two queries:
   these in its state store, so a batch touches only the feed_ids it brings.
   The film credits among them are appended to the credits table.
 
-A redelivery can arrive ahead of its original, so the credits table is a log:
-a feed_id may return in a later batch with its earlier receipt, and reading
-takes the earliest. Every batch writes into its own ``batch=<id>`` folder with
+A later redelivery adds nothing to the credits table. But one can also arrive ahead of its original, so the table is a log:
+then the feed_id returns in a later batch with its earlier receipt, and reading takes the earliest. Every batch writes into its own ``batch=<id>`` folder with
 overwrite, so a batch replayed after a stop replaces its own output.
 
 The state grows with the number of feed_ids. For long feeds, set
@@ -50,6 +49,7 @@ FROM ftitles
 WHERE noted_at IS NOT NULL AND epoch_us(received_at) - epoch_us(noted_at) <= 7 * 24 * 3600000000
 GROUP BY 1, 2"""
 
+_PAYLOAD = ["list_name", "name", "credit", "noted_at"]
 _OUT_COLS = ["feed_id", "cohort", "name", "credit", "year", "title", "noted_at", "received_at"]
 
 
@@ -57,6 +57,17 @@ def _bad() -> Column:
     return F.col("name").isNull() | F.col("credit").isNull() | F.col("list_name").isNull() | (F.col("credit") == "")
 
 
+def _new_firsts(reports: DataFrame) -> DataFrame:
+    """The earliest receipt of each feed_id, put out by the batch that brings it and by no other.
+
+    Each row carries its batch's time, which stays the same if the batch is repeated. The state of a feed_id holds the
+    time of the batch that brought its earliest receipt, and that of the last batch that had any.
+    """
+    first = F.min(F.struct("received_at", "_batch", *_PAYLOAD)).alias("_f")
+    found = reports.withColumn("_batch", F.current_timestamp()).groupBy("feed_id").agg(first, F.max("_batch").alias("_last"))
+    return found.where("_f._batch = _last").select("feed_id", "_f.received_at", *[f"_f.{c}" for c in _PAYLOAD])
+
+
 def _credit_writer(out_dir: str, cohorts: DataFrame):
     lookup = F.broadcast(cohorts.select("list_name", "cohort"))
 
@@ -85,7 +96,7 @@ def run_feed_stream(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     reports = reader.parquet(feed_dir)
     bad = reports.where(_bad()).withColumn("reason", FD.quarantine_reason()).writeStream.format("parquet").option("path", f"{out_dir}/quarantine")
-    good = FD.first_deliveries(reports.where(~_bad())).writeStream.outputMode("update").foreachBatch(_credit_writer(out_dir, cohorts))
+    good = _new_firsts(reports.where(~_bad())).writeStream.outputMode("update").foreachBatch(_credit_writer(out_dir, cohorts))
     for name, writer in (("quarantine", bad), ("credits", good)):
         writer.option("checkpointLocation", f"{out_dir}/_checkpoint/{name}").trigger(availableNow=True).start().awaitTermination()
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import shutil
 
@@ -103,6 +104,20 @@ def test_feed_stream_restart_loses_and_repeats_nothing(spark, sf001, tmp_path):
     assert daily == once
 
 
+def test_each_report_enters_the_credits_table_once(spark, tmp_path):
+    at = lambda day: datetime.datetime(2016, 7, day, tzinfo=datetime.timezone.utc)
+    report = lambda feed_id, day: (feed_id, "actors", f"P{feed_id}", "Film (2014)", at(1), at(day))
+    cohorts = spark.createDataFrame([("actors", 1, "x")], "list_name string, cohort int, label string")
+    # Report 1 comes again later, with another and alone; report 3 arrives ahead of its original.
+    for number, batch in enumerate([[report(1, 2), report(1, 2), report(3, 9)], [report(1, 3), report(2, 4)], [report(1, 5)], [report(3, 8)]]):
+        spark.createDataFrame(batch, feed_stream.FEED_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "feed"))
+        feed_stream.run_feed_stream(spark, str(tmp_path / "feed"), cohorts, str(tmp_path / "out"))
+    log = spark.read.parquet(str(tmp_path / "out/credits")).groupBy("feed_id").count().collect()
+    assert {r.feed_id: r["count"] for r in log} == {1: 1, 2: 1, 3: 2}
+    got = feed_stream.cleaned_feed_credits(spark, str(tmp_path / "out")).collect()
+    assert {r.feed_id: r.received_at.astimezone(datetime.timezone.utc).day for r in got} == {1: 2, 2: 4, 3: 8}
+
+
 def test_feed_stream_restarts_after_a_stop_in_the_first_write(spark, sf0001, tmp_path):
     out = str(tmp_path / "stopped")
     os.makedirs(f"{out}/credits/batch=0/_temporary/0")
