@@ -31,7 +31,7 @@ from hopgraph.sources.workspace import scratch_path
 #: Characters in a range of a long text. Shorter texts are one range.
 RANGE_CHARS = 1 << 16
 #: Characters of text that are aligned together, so that common words are tokenized once.
-BLOCK_CHARS = 12 << 20
+BLOCK_CHARS = 4 << 20
 #: Neighbouring ranges that one task joins.
 JOINED = 16
 #: Words that a tokenizer gets at once.
