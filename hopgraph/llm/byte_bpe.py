@@ -223,15 +223,33 @@ def encode_column(texts: Column, ranks_path: str) -> Column:
     return encode(texts)
 
 
-def decode_column(ids: Column, ranks_path: str, part: int = 65_536) -> Column:
-    """Text column of a column that ``encode_column`` made, decoded in parts of bounded size."""
+def decode_ids(ids: bytes, token_bytes: list[bytes], part: int = 65_536) -> str:
+    """The text of little-endian ids, decoded in parts of bounded size."""
+    stream, every = StreamingDecoder(token_bytes), np.frombuffer(ids, "<u4")
+    return "".join([stream.feed(every[i : i + part]) for i in range(0, len(every), part)]) + stream.feed(every[:0], last=True)
+
+
+def decode_column(ids: Column, ranks_path: str) -> Column:
+    """Text column of a column that ``encode_column`` made."""
 
     @F.pandas_udf("string")
     def decode(values: pd.Series) -> pd.Series:
-        table, out = encoder(ranks_path).token_bytes, []
-        for value in values:
-            stream, every = StreamingDecoder(table), np.frombuffer(value or b"", "<u4")
-            out.append("".join([stream.feed(every[i : i + part]) for i in range(0, len(every), part)]) + stream.feed(every[:0], last=True))
-        return pd.Series(out, dtype=object)
+        table = encoder(ranks_path).token_bytes
+        return pd.Series([decode_ids(value or b"", table) for value in values], dtype=object)
 
     return decode(ids)
+
+
+def round_trip_column(texts: Column, ranks_path: str) -> Column:
+    """Struct column of the ids of each text and the text that they decode to.
+
+    Use it where both are wanted: Spark evaluates ``decode_column`` of ``encode_column`` by encoding a second time.
+    """
+
+    @F.pandas_udf("ids binary, decoded string")
+    def encode_and_decode(values: pd.Series) -> pd.DataFrame:
+        own = encoder(ranks_path)
+        ids = [own.encode(t) if t else b"" for t in values]
+        return pd.DataFrame({"ids": ids, "decoded": [decode_ids(i, own.token_bytes) for i in ids]}, dtype=object)
+
+    return encode_and_decode(texts)

@@ -81,11 +81,10 @@ def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's token ids, and of the text that decoding them gives back."""
-    path = ranks_path(tokenizer_dir)
-    ids = table(spark, tables_dir, "documents").select("doc_id", byte_bpe.encode_column(F.col("text"), path).alias("ids"))
-    return ids.select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode_column(F.col("ids"), path), 256).alias("decoded_sha256"),
+    both = byte_bpe.round_trip_column(F.col("text"), ranks_path(tokenizer_dir))
+    return table(spark, tables_dir, "documents").select("doc_id", both.alias("both")).select(
+        "doc_id", (F.octet_length("both.ids") / 4).cast("long").alias("n_tokens"), F.sha2("both.ids", 256).alias("ids_sha256"),
+        F.sha2("both.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from hopgraph.llm import byte_bpe, fingerprints, language, packing, personal_data, repeats, shingle_join
@@ -111,6 +112,15 @@ def test_byte_bpe_equals_merging_by_rank():
         assert "".join(stream.feed(ids[i : i + 1]) for i in range(len(ids))) + stream.feed(ids[:0], last=True) == text
 
 
+def test_byte_bpe_columns(spark, documents, texts):
+    own, text = byte_bpe.encoder(RANKS), F.col("text")
+    ids = byte_bpe.encode_column(text, RANKS)
+    both = byte_bpe.round_trip_column(text, RANKS)
+    for r in documents.select("doc_id", ids.alias("ids"), byte_bpe.decode_column(ids, RANKS).alias("decoded"), both.alias("both")).collect():
+        assert (bytes(r.ids), r.decoded) == (bytes(r.both.ids), r.both.decoded) == (own.encode(texts[r.doc_id] or ""), texts[r.doc_id] or "")
+    assert documents.limit(0).select(both).count() == 0
+
+
 def test_packing_places_each_token_once(spark, documents, texts):
     rows = packing.pack_documents(documents, RANKS, length=64).collect()
     own, by_sequence, by_document = byte_bpe.encoder(RANKS), {}, {}
