@@ -111,15 +111,17 @@ class Transducer:
         return known
 
     def step(self, state: dict, byte: int) -> tuple[dict, tuple[int, ...]]:
-        after, added, pairs = [], bytes((byte,)), self.pairs
+        after, added, pairs, closed = [], bytes((byte,)), self.pairs, False
         for last, part, pending in self.members[id(state)]:
             part += added
             if part in self.starts:
                 after.append((last, part, pending))
-                token = self.ranks.get(part)
+                # The bytes so far have one encoding, so at most one hypothesis ends a token here.
+                token = None if closed else self.ranks.get(part)
                 if token is not None:
                     known = pairs.get((last, token))
-                    if self.fits(last, token) if known is None else known:
+                    closed = self.fits(last, token) if known is None else known
+                    if closed:
                         after.append((token, b"", (*pending, token)))
         sure = after[0][2]
         for _, _, pending in after:
