@@ -49,7 +49,9 @@ def repair_reports(reports: DataFrame, listed: DataFrame, lists: DataFrame) -> D
 
     tidy = reports.withColumns({"_name": trim_control("name"), "_credit": trim_control("credit")})
     known = tidy.join(names, F.col("_name") == F.col("_listed"), "left")
-    unknown_form = F.when(F.col("_listed").isNull(), name_form("_name"))
+    # All others get a key that no form equals, each its own, so that they don't meet in one task.
+    no_form = F.concat(F.lit("\x00"), F.xxhash64(*reports.columns).cast("string"))
+    unknown_form = F.coalesce(F.when(F.col("_listed").isNull(), name_form("_name")), no_form)
     found = known.withColumn("_unknown", unknown_form).join(same_form, F.col("_unknown") == F.col("_form"), "left")
     found = found.join(lists, F.col("list_name") == F.col("_list"), "left")
     new = {
