@@ -134,16 +134,16 @@ def ingest_credit_lists(
     ``<out_dir>/quarantine`` (record_no, cohort, value of every record that
     yields no credit field). Returns the written credits table. ``parts`` is passed on to ``read_records``.
     """
-    records = attach_record_numbers(read_records(spark, inputs, parts=parts), record_keys)
-    split = C.split_records(records).persist()
-    split.where(F.size("credits") == 0).join(records, ["record_no", "cohort"]).select(
-        "record_no", "cohort", "value"
-    ).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    records = attach_record_numbers(read_records(spark, inputs, parts=parts), record_keys).persist()
+    split = C.split_records(records.withColumn("text", F.col("value")))
+    split.where(F.size("credits") == 0).select("record_no", "cohort", F.col("text").alias("value")).write.mode("overwrite").parquet(
+        f"{out_dir}/quarantine"
+    )
     kept = C.with_title(C.filter_year_window(C.with_year(C.drop_series(C.credit_fields(split))), first_year, last_year))
     kept.select("record_no", "cohort", "name", "credit", "year", "title").write.mode("overwrite").parquet(
         f"{out_dir}/credits"
     )
-    split.unpersist()
+    records.unpersist()
     return spark.read.parquet(f"{out_dir}/credits")
 
 

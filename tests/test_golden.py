@@ -242,3 +242,13 @@ def test_records_past_the_last_number_stay(spark, tmp_path):
     more = keys.union(keys.select("cohort", F.col("record_no") + 10))
     with pytest.raises(Exception, match="fewer records"):
         attach_record_numbers(read_records(spark, {1: paths}, parts=True), more).collect()
+
+
+def test_ingest_keeps_records_without_a_number(spark, tmp_path):
+    """The last two records have no number: one has a credit, the other is set aside."""
+    (tmp_path / "a.list").write_text("A\tX (2012)\n\n\n\nB\tY (2013)\n\nnobody")
+    keys = spark.createDataFrame([(1, 10), (1, 11)], "cohort int, record_no long")
+    credits = R.ingest_credit_lists(spark, {1: str(tmp_path / "a.list")}, keys, str(tmp_path / "out")).collect()
+    assert {(r.record_no, r.name, r.year) for r in credits} == {(10, "A", 2012), (None, "B", 2013)}
+    aside = spark.read.parquet(str(tmp_path / "out/quarantine")).collect()
+    assert {(r.record_no, r.value) for r in aside} == {(11, ""), (None, "nobody")}
