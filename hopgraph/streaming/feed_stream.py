@@ -26,7 +26,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from hopgraph.operators import credits as C
 from hopgraph.operators import feed as FD
 from hopgraph.plans.feed_queries import _FEED_TITLES
-from hopgraph.sources.tables import CREDIT_FEED, cohort_lists, table_path
+from hopgraph.sources.tables import CREDIT_FEED, cohort_lists, table_files
 from hopgraph.sources.workspace import scratch_path
 
 FEED_SCHEMA = StructType(
@@ -120,20 +120,17 @@ def daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
-def _feed_pattern() -> str:
-    """The feed table's file name inside a tables folder."""
-    return table_path("", CREDIT_FEED).lstrip("/")
-
-
 def feed_credit_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cleaned, deduplicated kept feed credits, produced by the stream."""
     out_dir = out_dir or scratch_path(spark, "feed-stream")
-    run_feed_stream(spark, tables_dir, cohort_lists(spark, tables_dir), out_dir, file_pattern=_feed_pattern())
+    feed_dir, pattern = table_files(tables_dir, CREDIT_FEED)
+    run_feed_stream(spark, feed_dir, cohort_lists(spark, tables_dir), out_dir, file_pattern=pattern)
     return cleaned_feed_credits(spark, out_dir)
 
 
 def feed_daily_counts_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Kept feed credits per report day and cohort, late reports left out."""
     out_dir = out_dir or scratch_path(spark, "feed-daily")
-    run_feed_stream(spark, tables_dir, cohort_lists(spark, tables_dir), out_dir, file_pattern=_feed_pattern())
+    feed_dir, pattern = table_files(tables_dir, CREDIT_FEED)
+    run_feed_stream(spark, feed_dir, cohort_lists(spark, tables_dir), out_dir, file_pattern=pattern)
     return daily_counts(spark, out_dir)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from hopgraph.operators import credits as C
 from hopgraph.operators import feed as FD
 from hopgraph.plans.build import DEFAULT_MAX_HOPS, DEFAULT_SOURCE, kept_list_credits
-from hopgraph.sources.tables import CREDIT_FEED, table_path
+from hopgraph.sources.tables import CREDIT_FEED, table_files
 from hopgraph.sources.workspace import committed, scratch_path
 from hopgraph.streaming.feed_stream import FEED_SCHEMA
 
@@ -95,5 +95,6 @@ def new_reach_stream(
     """When members first come within ``max_hops`` of the source as the feed arrives, for those whom the lists leave out of reach."""
     out_dir = out_dir or scratch_path(spark, "reach-stream")
     listed = kept_list_credits(spark, tables_dir).select("name", "title")
-    follow_reach(spark, listed, tables_dir, source, out_dir, max_hops=max_hops, file_pattern=table_path("", CREDIT_FEED).lstrip("/"))
+    feed_dir, pattern = table_files(tables_dir, CREDIT_FEED)
+    follow_reach(spark, listed, feed_dir, source, out_dir, max_hops=max_hops, file_pattern=pattern)
     return newly_reached(spark, out_dir)

@@ -104,6 +104,13 @@ def test_feed_stream_restart_loses_and_repeats_nothing(spark, sf001, tmp_path):
     assert daily == once
 
 
+def feed_of_many_files(spark, tables_dir: str, folder: str) -> str:
+    """A tables folder whose feed is a folder of files."""
+    shutil.copy(f"{tables_dir}/cohort_lists.parquet", folder)
+    spark.read.parquet(f"{tables_dir}/credit_feed.parquet").repartition(3).write.parquet(f"{folder}/credit_feed.parquet")
+    return folder
+
+
 def test_each_report_enters_the_credits_table_once(spark, tmp_path):
     at = lambda day: datetime.datetime(2016, 7, day, tzinfo=datetime.timezone.utc)
     report = lambda feed_id, day: (feed_id, "actors", f"P{feed_id}", "Film (2014)", at(1), at(day))
@@ -143,3 +150,9 @@ def test_largest_groups_are_a_top_list(spark, sf001):
     assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
     sizes = [r["n_members"] for r in rows]
     assert sizes == sorted(sizes, reverse=True)
+
+
+def test_feed_credits_from_a_table_of_many_files(spark, sf0001, tmp_path):
+    many = feed_of_many_files(spark, sf0001, str(tmp_path))
+    got, want = (feed_stream.feed_credit_stream(spark, d).collect() for d in (many, sf0001))
+    assert want and sorted(map(tuple, got)) == sorted(map(tuple, want))
