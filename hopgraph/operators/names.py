@@ -108,6 +108,7 @@ def similar_names(asked: DataFrame, listed: DataFrame) -> DataFrame:
     questions = keyed(parted(asked).join(listed.select("form"), "form", "left_anti"), ask)
     answers = keyed(parted(listed), answer).withColumnRenamed("form", "listed_form")
     edits = F.levenshtein("form", "listed_form", MAX_EDITS)
-    near = questions.join(answers, ["key", "numeral"]).select("form", "listed_form").distinct().withColumn("edits", edits).where("edits >= 0")
+    # Every name has hundreds of keys, which its table's size does not show: too many to broadcast.
+    near = questions.join(answers.hint("merge"), ["key", "numeral"]).select("form", "listed_form").distinct().withColumn("edits", edits).where("edits >= 0")
     closest = Window.partitionBy("form").orderBy("edits")
     return near.withColumn("_rank", F.rank().over(closest)).where("_rank = 1").drop("_rank")

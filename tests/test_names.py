@@ -78,3 +78,11 @@ def test_every_report_is_repaired_or_set_aside(spark, sf0001, tmp_path):
     feed = spark.read.parquet(f"{sf0001}/credit_feed.parquet").select("feed_id").distinct()
     assert usable.select("feed_id").union(aside.select("feed_id")).exceptAll(feed).count() == 0
     assert usable.count() + aside.count() == feed.count()
+
+
+def test_keys_of_names_are_not_broadcast(spark, capsys):
+    """A small table of names has hundreds of times as many keys."""
+    table = lambda *forms: spark.createDataFrame([(f,) for f in forms], "form string")
+    similar_names(table("ab, c"), table("ab, d")).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line and "key#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
