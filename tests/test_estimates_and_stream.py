@@ -156,3 +156,9 @@ def test_feed_credits_from_a_table_of_many_files(spark, sf0001, tmp_path):
     many = feed_of_many_files(spark, sf0001, str(tmp_path))
     got, want = (feed_stream.feed_credit_stream(spark, d).collect() for d in (many, sf0001))
     assert want and sorted(map(tuple, got)) == sorted(map(tuple, want))
+
+
+def test_daily_counts_from_a_table_of_many_files(spark, sf0001, tmp_path):
+    many = feed_of_many_files(spark, sf0001, str(tmp_path))
+    got, want = (feed_stream.feed_daily_counts_stream(spark, d).collect() for d in (many, sf0001))
+    assert want and sorted(map(tuple, got)) == sorted(map(tuple, want))

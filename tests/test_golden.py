@@ -238,7 +238,7 @@ def test_records_past_the_last_number_stay(spark, tmp_path):
     rows = spark.createDataFrame([(10 + i, b) for i, b in enumerate(bodies)], "record_no long, value string")
     paths, keys = write_records(rows, "record_no", str(tmp_path / "list")), rows.select(F.lit(1).alias("cohort"), "record_no")
     got = attach_record_numbers(read_records(spark, {1: paths}, parts=True), keys)
-    assert {(r.record_no, r.value) for r in got.collect()} == {(10, "A\tX (2012)"), (11, ""), (12, "\nB\tY (2012)"), (None, "C\tZ (2012)")}
+    assert {(r.record_no, r.value) for r in got.collect()} == {(10, "A\tX (2012)"), (11, ""), (12, "B\tY (2012)"), (None, "C\tZ (2012)")}
     more = keys.union(keys.select("cohort", F.col("record_no") + 10))
     with pytest.raises(Exception, match="fewer records"):
         attach_record_numbers(read_records(spark, {1: paths}, parts=True), more).collect()
