@@ -10,7 +10,7 @@ from collections import deque
 import pytest
 from pyspark.sql import functions as F
 
-from hopgraph.operators.centrality import mean_distances
+from hopgraph.operators.centrality import count_bits, mean_distances, spread_bits
 from hopgraph.plans import edition_queries
 from hopgraph.sources.text import read_records
 from hopgraph.streaming import reach_stream
@@ -52,6 +52,17 @@ def test_mean_distances_match_searches_from_every_member(spark):
     assert mean_distances(ms, members.limit(1)).count() == 0
 
 
+def test_many_searches_share_rows(spark, tmp_path):
+    """A chain of 5 groups: all of a group's 300 members are one hop apart, and neighbouring groups share one member."""
+    links = [(g * 299 + i, g) for g in range(5) for i in range(300)]
+    n = 5 * 299 + 1
+    sources = spark.range(n).withColumn("number", F.col("id"))
+    found = spread_bits(spark.createDataFrame(links, "id long, title long"), sources, str(tmp_path / "out")).persist()
+    pairs = {r.distance: r.n for r in found.groupBy("distance").agg(F.sum(count_bits()).alias("n")).collect()}
+    assert pairs == {0: n, 1: 5 * 300 * 299, **{d: 2 * (6 - d) * 299 * 299 for d in range(2, 6)}}
+    assert found.count() <= 2 * n * 6  # two rows of bits a member and distance, not one for each pair
+
+
 def test_reach_follows_the_feed_in_any_order(spark, tmp_path):
     """Against a search of the graph as it was after each report."""
     rng, start = random.Random(12), dt.datetime(2016, 7, 1, tzinfo=dt.timezone.utc)
