@@ -86,3 +86,14 @@ def test_ranges_join_in_any_order(paths):
 
 def test_no_documents(spark, paths):
     assert alignment.align_documents(spark.createDataFrame([], "doc_id long, text string"), *paths).count() == 0
+
+
+def test_a_file_holds_few_blocks(spark, paths, tmp_path, monkeypatch):
+    """Readers take all rows of a small file into memory at once, and each row is a block of texts."""
+    rows = spark.createDataFrame([(i, f"text number {i}") for i in range(30)], "doc_id long, text string").coalesce(1)
+    want = sorted(map(tuple, alignment.align_documents(rows, *paths).collect()))
+    monkeypatch.setattr(alignment, "BLOCK_CHARS", 20)
+    monkeypatch.setattr(alignment, "scratch_path", lambda *_: str(tmp_path / "blocks"))
+    assert sorted(map(tuple, alignment.align_documents(rows, *paths).collect())) == want
+    files = spark.read.parquet(str(tmp_path / "blocks/short")).groupBy("_metadata.file_path").count().collect()
+    assert len(files) > 1 and all(f["count"] <= alignment.BLOCKS_TOGETHER for f in files)
