@@ -63,6 +63,19 @@ def test_many_searches_share_rows(spark, tmp_path):
     assert found.count() <= 2 * n * 6  # two rows of bits a member and distance, not one for each pair
 
 
+def test_searches_of_several_graphs_share_rows(spark, tmp_path):
+    """Every member of two random graphs is searched from, more than one row of 64 bits holds."""
+    rng = random.Random(5)
+    graphs = {y: {(f"m{rng.randrange(90)}", f"g{rng.randrange(70)}") for _ in range(180)} for y in (2014, 2015)}
+    places = {(y, m): i for y, links in graphs.items() for i, m in enumerate(sorted({m for m, _ in links}))}
+    ms = spark.createDataFrame([(y, *link) for y, links in graphs.items() for link in links], "year int, id string, title string")
+    sources = spark.createDataFrame([(*k, i) for k, i in places.items()], "year int, id string, number long")
+    found = spread_bits(ms, sources, str(tmp_path / "out"), max_hops=4, graph_keys=["year"], words=1).collect()
+    got = {(r.year, r.block * 64 + i, r.id): r.distance for r in found for i in range(64) if r.w0 >> i & 1}
+    want = {(y, i, m): d for (y, source), i in places.items() for m, d in hops_from(graphs[y], source).items() if d <= 4}
+    assert max(places.values()) > 64 and got == want
+
+
 def test_reach_follows_the_feed_in_any_order(spark, tmp_path):
     """Against a search of the graph as it was after each report."""
     rng, start = random.Random(12), dt.datetime(2016, 7, 1, tzinfo=dt.timezone.utc)
