@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hopgraph.operators.centrality import count_bits, mean_distances, spread_bits
-from hopgraph.plans import edition_queries
+from hopgraph.plans import edition_queries, profile_queries
 from hopgraph.sources.text import read_records
 from hopgraph.streaming import reach_stream
 from hopgraph.streaming.feed_stream import FEED_SCHEMA
@@ -104,3 +104,17 @@ def test_reach_follows_the_feed_in_any_order(spark, tmp_path):
     assert len(want) > 5 and got == want
     with pytest.raises(ValueError, match="no kept credit"):
         reach_stream.follow_reach(spark, lists, str(tmp_path / "feed"), "nobody", str(tmp_path / "other"))
+
+
+def test_all_pairs_remove_shuffle_files_as_they_search(spark, sf0001, monkeypatch):
+    seen, before = [], spark.conf.get(profile_queries.SHUFFLE_CLEANUP)
+
+    def search(*args, **options):
+        seen.append(spark.conf.get(profile_queries.SHUFFLE_CLEANUP))
+        return spread_bits(*args, **options)
+
+    whole = profile_queries.all_pairs_distance_counts(spark, sf0001).collect()
+    monkeypatch.setattr(profile_queries, "spread_bits", search)
+    monkeypatch.setattr(profile_queries, "SOURCES_AT_ONCE", 100)
+    assert sorted(profile_queries.all_pairs_distance_counts(spark, sf0001).collect(), key=str) == sorted(whole, key=str)
+    assert len(seen) > 1 and set(seen) == {"true"} and spark.conf.get(profile_queries.SHUFFLE_CLEANUP) == before
