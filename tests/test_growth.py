@@ -118,3 +118,11 @@ def test_all_pairs_remove_shuffle_files_as_they_search(spark, sf0001, monkeypatc
     monkeypatch.setattr(profile_queries, "SOURCES_AT_ONCE", 100)
     assert sorted(profile_queries.all_pairs_distance_counts(spark, sf0001).collect(), key=str) == sorted(whole, key=str)
     assert len(seen) > 1 and set(seen) == {"true"} and spark.conf.get(profile_queries.SHUFFLE_CLEANUP) == before
+
+
+def test_searches_keep_parsed_credits(spark, sf0001):
+    """All views of the graph come from kept rows, so that no credit is parsed twice."""
+    shared, whole = profile_queries._shared_title_graph(spark, sf0001), profile_queries.list_graph(spark, sf0001)
+    assert shared.kept.storageLevel.useDisk and shared.kept.count() == shared.kept.distinct().count()
+    rows = lambda g: sorted(map(tuple, g.memberships.select("id", "title").collect()))
+    assert rows(shared) == rows(whole)
