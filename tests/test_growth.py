@@ -10,6 +10,7 @@ from collections import deque
 import pytest
 from pyspark.sql import functions as F
 
+from hopgraph.operators import centrality
 from hopgraph.operators.centrality import count_bits, mean_distances, spread_bits
 from hopgraph.plans import edition_queries, profile_queries
 from hopgraph.sources.text import read_records
@@ -52,6 +53,14 @@ def test_mean_distances_match_searches_from_every_member(spark):
     assert mean_distances(ms, members.limit(1)).count() == 0
 
 
+def test_small_samples_take_short_rows(spark, monkeypatch):
+    rows = []
+    monkeypatch.setattr(centrality, "spread_bits", lambda *args, **options: rows.append(spread_bits(*args, **options)) or rows[-1])
+    ring = spark.range(200).selectExpr("id", "explode(array(id, (id + 1) % 200)) as title")
+    got = mean_distances(ring, ring, sources=100).collect()
+    assert len(got) == 200 and [c for c in rows[0].columns if c.startswith("w")] == ["w0", "w1"]
+
+
 def test_many_searches_share_rows(spark, tmp_path):
     """A chain of 5 groups: all of a group's 300 members are one hop apart, and neighbouring groups share one member."""
     links = [(g * 299 + i, g) for g in range(5) for i in range(300)]
