@@ -83,6 +83,39 @@ def test_repeated_runs_of_a_host_match_a_plain_search(spark):
     assert pages.main_text(table.limit(0)).count() == 0
 
 
+def test_articles_lose_what_most_pages_of_the_host_say(spark):
+    rng = random.Random(8)
+    tale = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    # Made up for this test: a notice of its own block, one within a paragraph, a quotation and a heading.
+    notice, offer, quoted = "Join our readers and get one letter every week", tale(30), tale(40)
+    rows, want = [], {}
+    for i in range(12):
+        start, end = tale(60), tale(30)
+        quote = quoted if i < 8 else tale(40)
+        rows.append((i, f"http://a.org/{i}", f"<nav>Home</nav><article><h2>What you need</h2><p>{start} {offer} {end}<p>{quote}<p>{notice if i else notice.upper()}</article><p>end"))
+        want[i] = f"What you need {start} {end} {quote}"
+    copied = tale(50)  # published over and over, with another last word
+    for i in range(12, 24):
+        rows.append((i, f"http://b.org/{i}", f"<article><p>{copied}<p>{i}</article>"))
+        want[i] = f"{copied} {i}"
+    rows.append((24, "http://c.org/", f"<article><p>{notice}</article>"))
+    want[24] = notice
+    assert {r.page_id: r.text for r in pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()} == want
+
+
+def test_pages_that_share_a_passage_share_an_anchor():
+    rng = random.Random(9)
+    tale = lambda n: " ".join(f"w{rng.randrange(50)}" for _ in range(n))
+    for _ in range(300):
+        passage = tale(pages.PASSAGE_WORDS)
+        a, b = ([tale(5), f"{tale(rng.randrange(30))} {passage} {tale(rng.randrange(30))}".strip(), tale(9)] for _ in range(2))
+        shared = np.intersect1d(pages.anchor_hashes(a), pages.anchor_hashes(b))
+        assert np.isin(shared, pages.run_hashes([passage])).any()
+        assert np.intersect1d(pages.passage_hashes(a, shared), pages.passage_hashes(b, shared)).size
+        block = tale(rng.randint(pages.RUN_WORDS, pages.PASSAGE_WORDS))
+        assert np.intersect1d(pages.anchor_hashes([tale(30), block]), pages.anchor_hashes([block, tale(3)])).size
+
+
 def test_copies_of_a_page_keep_their_text(spark):
     notice = "this site uses small files to remember what you like best of all"
     page = lambda *blocks: "<body>" + "".join(f"<div>{b}</div>" for b in (notice, *blocks)) + "</body>"
